@@ -42,7 +42,8 @@ def walkable_nodes(edges: DataFrame, objects: DataFrame, min_level: int | None =
     return obj.select(*KEYS).join(has_edge, KEYS, "left_semi").distinct()
 
 
-def _cut(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise `df` in the shared checkpoint folder and drop its lineage."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -63,7 +64,7 @@ def propagate_min_up(seeds: DataFrame, edges: DataFrame, nodes: DataFrame, value
     than leaves, and a parent with many children is reduced map-side.
     """
     node_edges = edges.join(nodes, KEYS, "left_semi").repartition("region", "objectid")
-    node_edges = _cut(node_edges)
+    node_edges = cut_lineage(node_edges)
 
     def step_up(rows: DataFrame) -> DataFrame:
         return (rows.where(F.col("parentobjid") != 0)
@@ -75,7 +76,7 @@ def propagate_min_up(seeds: DataFrame, edges: DataFrame, nodes: DataFrame, value
     for depth in range(1, max_depth + 2):
         if depth > max_depth:
             raise CycleError(f"tree walk passed depth {max_depth}; the edges contain a cycle")
-        rows = _cut(frontier.join(node_edges, KEYS))
+        rows = cut_lineage(frontier.join(node_edges, KEYS))
         if rows.isEmpty():
             break
         reached.append(rows.select(*KEYS, value))
@@ -96,13 +97,13 @@ def ancestor_pairs(edges: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> Data
     parents may meet one ancestor at two depths; the smallest is kept.
     """
     e = edges.where(F.col("parentobjid") != 0)
-    e = _cut(e.repartition("region", "objectid"))
+    e = cut_lineage(e.repartition("region", "objectid"))
     level = e.select("region", "objectid", F.col("parentobjid").alias("ancestor_objectid"))
     found = []
     for depth in range(1, max_depth + 2):
         if depth > max_depth:
             raise CycleError(f"closure passed depth {max_depth}; the edges contain a cycle")
-        level = _cut(level.distinct())
+        level = cut_lineage(level.distinct())
         if level.isEmpty():
             break
         found.append(level.withColumn("depth", F.lit(depth).cast("bigint")))
@@ -127,7 +128,7 @@ def chain_up(edges: DataFrame, seeds: DataFrame, max_depth: int = DEFAULT_MAX_DE
     for depth in range(1, max_depth + 2):
         if depth > max_depth:
             raise CycleError(f"chain passed depth {max_depth}; the edges contain a cycle")
-        rows = _cut(rows)
+        rows = cut_lineage(rows)
         if rows.isEmpty():
             break
         out.append(rows)
