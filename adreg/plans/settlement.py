@@ -35,14 +35,24 @@ ROLLUP_COLUMNS = ["region", "zip_code", "typename", "name", "level", "objectid"]
 RESULT_KEY = ["region", "objectid", "typename", "name", "level"]
 
 
-def house_postcodes(house_params: DataFrame, as_of=AS_OF) -> DataFrame:
+def house_postcodes(house_params: DataFrame, as_of=AS_OF, strict: bool = False) -> DataFrame:
     """`(region, objectid, value)`: each house's postcode valid on `as_of`.
 
     Values are kept byte for byte, empty and null included. Among several valid
-    versions the latest startdate wins, then the highest id.
+    versions the latest startdate wins, then the highest id. With `strict`, a house
+    with two different valid versions stops the job instead.
     """
     valid = snapshot(house_params, as_of, [POSTCODE])
-    return latest_version(valid, ["region", "objectid"], ["value"])
+    picked = latest_version(valid, ["region", "objectid"], ["value"])
+    if not strict:
+        return picked
+    versions = valid.select("region", "objectid", "id").distinct().groupBy("region", "objectid").agg(
+        F.count(F.lit(1)).alias("_versions"))
+    checked = picked.join(versions, ["region", "objectid"]).withColumn(
+        "value", F.when(F.col("_versions") > 1, F.raise_error(F.concat(
+            F.lit("several postcodes valid for house "), F.col("objectid").cast("string"))).cast("string"))
+        .otherwise(F.col("value")))
+    return checked.select("region", "objectid", "value")
 
 
 def postcode_conflicts(house_params: DataFrame, as_of=AS_OF) -> DataFrame:
