@@ -25,12 +25,14 @@ def as_of_date(value: str | dt.date | None = None) -> Column:
 
 
 def valid_at(as_of: str | dt.date | Column, start: str = "startdate", end: str = "enddate") -> Column:
-    """True when `start <= as_of <= end`, both ends inclusive; a null bound never matches.
+    """`start <= as_of <= end`, both ends inclusive, for use as a filter.
 
-    Two versions that share a boundary day are both valid on that day.
+    A null bound gives null, which a filter drops, so such rows never match. Two
+    versions that share a boundary day are both valid on that day. The predicate is
+    two plain comparisons so that it reaches the Parquet scan as pushed filters.
     """
     day = as_of if isinstance(as_of, Column) else as_of_date(as_of)
-    return F.coalesce((F.col(start) <= day) & (day <= F.col(end)), F.lit(False))
+    return (F.col(start) <= day) & (day <= F.col(end))
 
 
 def squeeze_spaces(col: Column, passes: int = 4) -> Column:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adreg.session import shared_dir
+from adreg.session import shared_dir, work_dir
 
 KEYS = ["region", "objectid"]
 DEFAULT_MAX_DEPTH = 32
@@ -43,11 +43,29 @@ def walkable_nodes(edges: DataFrame, objects: DataFrame, min_level: int | None =
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise `df` in the shared checkpoint folder and drop its lineage."""
+    """Materialise `df` in the shared checkpoint folder and drop its lineage.
+
+    Keeps the output partitioning, so a table that every round joins is shuffled
+    once. A reliable checkpoint computes its input twice (once to count, once to
+    write), so it is used only for such reused tables.
+    """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+def write_round(df: DataFrame, name: str = "round") -> DataFrame:
+    """Write one round of a walk to a Parquet folder under the shared folder and read it back.
+
+    One job, no recomputation; the read-back plan starts at the written files, so
+    lineage does not grow with the number of rounds and a lost executor costs at
+    most the round in progress.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def propagate_min_up(seeds: DataFrame, edges: DataFrame, nodes: DataFrame, value: str = "value",
                      max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
     """Carry every seed value to all its ancestors and keep the smallest per ancestor.
@@ -76,7 +94,7 @@ def propagate_min_up(seeds: DataFrame, edges: DataFrame, nodes: DataFrame, value
     for depth in range(1, max_depth + 2):
         if depth > max_depth:
             raise CycleError(f"tree walk passed depth {max_depth}; the edges contain a cycle")
-        rows = cut_lineage(frontier.join(node_edges, KEYS))
+        rows = write_round(frontier.join(node_edges, KEYS), "rollup")
         if rows.isEmpty():
             break
         reached.append(rows.select(*KEYS, value))
@@ -103,7 +121,7 @@ def ancestor_pairs(edges: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> Data
     for depth in range(1, max_depth + 2):
         if depth > max_depth:
             raise CycleError(f"closure passed depth {max_depth}; the edges contain a cycle")
-        level = cut_lineage(level.distinct())
+        level = write_round(level.distinct(), "closure")
         if level.isEmpty():
             break
         found.append(level.withColumn("depth", F.lit(depth).cast("bigint")))
@@ -128,7 +146,7 @@ def chain_up(edges: DataFrame, seeds: DataFrame, max_depth: int = DEFAULT_MAX_DE
     for depth in range(1, max_depth + 2):
         if depth > max_depth:
             raise CycleError(f"chain passed depth {max_depth}; the edges contain a cycle")
-        rows = cut_lineage(rows)
+        rows = write_round(rows, "chain")
         if rows.isEmpty():
             break
         out.append(rows)
