@@ -91,16 +91,24 @@ def city_of(df: DataFrame, cities: DataFrame, zip_col: str, out: str) -> DataFra
     return scalar_lookup(df, cities, zip_col, "zip_code", "city_name", out, what="city lookup")
 
 
-def attach_city(directory: DataFrame, cities: DataFrame) -> DataFrame:
-    """Stamp each directory row that has a house with the city of its postcode (null if none)."""
+def attach_city(directory: DataFrame, cities: DataFrame, regions: Sequence[int] | None = None) -> DataFrame:
+    """Stamp each directory row that has a house with the city of its postcode (null if none).
+
+    With `regions`, only rows of those regions are stamped; the others keep the
+    `city_name` they already have (null when the column is new).
+    """
     looked = city_of(directory, cities, "zip_code", "_city")
-    return looked.select(*directory.columns,
-                         F.when(F.col("h_objectid").isNotNull(), F.col("_city")).alias("city_name"))
+    scope = F.col("h_objectid").isNotNull()
+    if regions is not None:
+        scope = scope & F.col("region").isin(list(regions))
+    old = F.col("city_name") if "city_name" in directory.columns else F.lit(None).cast("string")
+    cols = [c for c in directory.columns if c != "city_name"]
+    return looked.select(*cols, F.when(scope, F.col("_city")).otherwise(old).alias("city_name"))
 
 
-def street_postcodes(directory: DataFrame, cities: DataFrame) -> DataFrame:
-    """Distinct street and postcode pairs with the city of each postcode."""
-    pairs = directory.select("region", "level", "zip_code", "typename", "name").distinct()
+def street_postcodes(directory: DataFrame, cities: DataFrame, regions: Sequence[int] | None = None) -> DataFrame:
+    """Distinct street and postcode pairs with the city of each postcode, optionally for some regions."""
+    pairs = _in_regions(directory, regions).select("region", "level", "zip_code", "typename", "name").distinct()
     return city_of(pairs, cities, "zip_code", "city")
 
 

@@ -14,8 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adreg import schemas
-
 # Lookup keys after `region`, per regional table: the sort order inside each region.
 LOOKUP_KEYS = {
     "addressobjects": ["objectid", "isactive"],
@@ -74,28 +72,6 @@ def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return df.select(*[F.col(f.name) for f in schema.fields])
 
 
-def create_tables(spark: SparkSession, root: str, names: Sequence[str] | None = None) -> dict[str, str]:
-    """Create empty typed tables under `root` if absent; regional ones partitioned by region.
-
-    Existing tables are left as they are. Returns the table locations.
-    """
-    created = {}
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for name in names or list(schemas.REGIONAL) + list(schemas.DICTIONARIES):
-        path = f"{root.rstrip('/')}/{name}"
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(conf)
-        if not fs.exists(hpath):
-            empty = spark.createDataFrame([], schemas.TABLES[name])
-            if name in schemas.REGIONAL:
-                empty.write.mode("errorifexists").partitionBy("region").parquet(path)
-            else:
-                empty.write.mode("errorifexists").parquet(path)
-        created[name] = path
-    return created
-
-
 def write_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 100_000,
                properties: dict | None = None) -> None:
     """Replace a relational table with `df`, sending rows in batches of `batch_size`.
