@@ -26,8 +26,13 @@ class CycleError(RuntimeError):
 
 
 def active_edges(edges: DataFrame) -> DataFrame:
-    """Distinct `(region, objectid, parentobjid)` of active edge rows; repeats count once."""
-    return edges.where(F.col("isactive") == 1).select("region", "objectid", "parentobjid").distinct()
+    """Distinct `(region, objectid, parentobjid)` of active edge rows; repeats count once.
+
+    Hash-partitioned on `(region, objectid)` before de-duplicating, so the distinct
+    and the joins on the child key that follow share a single shuffle.
+    """
+    active = edges.where(F.col("isactive") == 1).select("region", "objectid", "parentobjid")
+    return active.repartition("region", "objectid").distinct()
 
 
 def walkable_nodes(edges: DataFrame, objects: DataFrame, min_level: int | None = None) -> DataFrame:

@@ -61,9 +61,10 @@ def house_directory(houses: DataFrame, house_params: DataFrame, mun: DataFrame,
     parent_edge = m.select("region", F.col("objectid").alias("parentobjid"))
     parent = s.select("region", F.col("objectid").alias("parentobjid"), "typename", "name", "level")
     if not keep_duplicates:
-        # Collapse repeats before joining; the final distinct makes the result identical.
-        h, p, child, parent = h.distinct(), p.distinct(), child.distinct(), parent.distinct()
-        parent = parent.join(parent_edge, ["region", "parentobjid"], "left_semi")
+        # The large sides are not de-duplicated before joining: that would shuffle them on
+        # all their columns and again on the join key. Repeats are rare and the final
+        # distinct collapses them. The parent side is reduced to one row per version.
+        parent = parent.join(parent_edge, ["region", "parentobjid"], "left_semi").distinct()
     else:
         parent = parent.join(parent_edge, ["region", "parentobjid"])
 
