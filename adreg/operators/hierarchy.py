@@ -71,7 +71,7 @@ def write_round(df: DataFrame, name: str = "round") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def propagate_min_up(seeds: DataFrame, edges: DataFrame, nodes: DataFrame, value: str = "value",
+def propagate_min_up(seeds: DataFrame, edges: DataFrame, nodes: DataFrame, value: str | list[str] = "value",
                      max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
     """Carry every seed value to all its ancestors and keep the smallest per ancestor.
 
@@ -82,17 +82,21 @@ def propagate_min_up(seeds: DataFrame, edges: DataFrame, nodes: DataFrame, value
     `nodes`. Returns `(region, objectid, value)` for every reached node, with the
     smallest carried value (nulls ignored; null when all are null).
 
+    `value` may name several columns; each is carried and reduced on its own, so one
+    walk serves several roll-ups of the same tree (two dates, for instance).
+
     `min` is associative and ignores duplicates, so each round aggregates by parent
     before moving up: after the first round the work scales with tree nodes rather
     than leaves, and a parent with many children is reduced map-side.
     """
+    values = [value] if isinstance(value, str) else list(value)
     node_edges = edges.join(nodes, KEYS, "left_semi").repartition("region", "objectid")
     node_edges = cut_lineage(node_edges)
 
     def step_up(rows: DataFrame) -> DataFrame:
         return (rows.where(F.col("parentobjid") != 0)
                 .groupBy("region", F.col("parentobjid").alias("objectid"))
-                .agg(F.min(value).alias(value)))
+                .agg(*[F.min(v).alias(v) for v in values]))
 
     frontier = step_up(seeds.join(edges, KEYS))
     reached = []
@@ -102,14 +106,14 @@ def propagate_min_up(seeds: DataFrame, edges: DataFrame, nodes: DataFrame, value
         rows = write_round(frontier.join(node_edges, KEYS), "rollup")
         if rows.isEmpty():
             break
-        reached.append(rows.select(*KEYS, value))
+        reached.append(rows.select(*KEYS, *values))
         frontier = step_up(rows)
     if not reached:
-        return seeds.sparkSession.createDataFrame([], seeds.select(*KEYS, value).schema)
+        return seeds.sparkSession.createDataFrame([], seeds.select(*KEYS, *values).schema)
     out = reached[0]
     for r in reached[1:]:
         out = out.unionByName(r)
-    return out.groupBy(*KEYS).agg(F.min(value).alias(value))
+    return out.groupBy(*KEYS).agg(*[F.min(v).alias(v) for v in values])
 
 
 def ancestor_pairs(edges: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adreg.functions.expressions import house_label
@@ -15,6 +15,7 @@ from adreg.plans.settlement import house_postcodes
 from adreg.sources.register import Register
 
 AS_OF = dt.date(2024, 10, 30)
+POSTCODE = 5
 
 # House attribute types and the column each gets in the wide view.
 HOUSE_ATTRIBUTES = {1: "ifns_fl", 2: "ifns_ul", 3: "terr_ifns_fl", 4: "terr_ifns_ul", 5: "postcode",
@@ -106,6 +107,32 @@ def postcode_changes_between(house_params: DataFrame, before=dt.date(2024, 1, 1)
             .select("region", "objectid", "value_before", "value_after"))
 
 
+def postcode_history(house_params: DataFrame) -> DataFrame:
+    """Every postcode each house has had, as date ranges; runs of versions sharing a value merge.
+
+    A house's postcode versions are ordered by startdate, then id. Consecutive versions
+    with the same value (two nulls count as the same) form one row, from the run's first
+    startdate to its latest enddate, with `seq` its place in the house's history and
+    `versions` the versions it merges. A version without a startdate has no place in the
+    order and is left out. Identical rows count once; they are collapsed by a hash
+    aggregate with a map-side step, so many copies of one row never reach one task.
+    After that, the ordering window holds one house's distinct versions.
+    """
+    cols = ["region", "objectid", "id", "value", "startdate", "enddate"]
+    versions = (house_params.where((F.col("typeid") == POSTCODE) & F.col("startdate").isNotNull())
+                .select(*cols).distinct())
+    house = Window.partitionBy("region", "objectid")
+    ordered = house.orderBy("startdate", "id", F.col("value").asc_nulls_first(), F.col("enddate").asc_nulls_first())
+    runs = (versions
+            .withColumn("_starts", F.when(F.lag("value").over(ordered).eqNullSafe(F.col("value"))
+                                          & (F.row_number().over(ordered) > 1), 0).otherwise(1))
+            .withColumn("seq", F.sum("_starts").over(ordered.rowsBetween(Window.unboundedPreceding, 0))))
+    return (runs.groupBy("region", "objectid", "seq")
+            .agg(F.min("value").alias("value"), F.min("startdate").alias("startdate"),
+                 F.max("enddate").alias("enddate"), F.count(F.lit(1)).alias("versions"))
+            .select("region", "objectid", "seq", "value", "startdate", "enddate", "versions"))
+
+
 def lookup_object(df: DataFrame, region: int, objectid: int) -> DataFrame:
     """All rows of one object in one region; both filters reach the Parquet scan."""
     return df.where((F.col("region") == region) & (F.col("objectid") == objectid))
@@ -165,3 +192,7 @@ def postcode_changes_between_job(spark: SparkSession, root: str) -> DataFrame:
 
 def object_edge_lookup_job(spark: SparkSession, root: str, region: int = 50, objectid: int = 1000500) -> DataFrame:
     return lookup_object(Register(spark, root).adm_hierarchy, region, objectid)
+
+
+def postcode_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return postcode_history(Register(spark, root).houses_params)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adreg import schemas
-from adreg.functions.expressions import canonical_guid
+from adreg.functions.expressions import canonical_guid, valid_at
 from adreg.operators.hierarchy import active_edges, propagate_min_up, walkable_nodes
 from adreg.operators.versions import active_only, latest_version, snapshot, typed_values_wide
 from adreg.sources.register import Register
@@ -24,6 +24,8 @@ from adreg.sources.sinks import read_back, write_table
 from adreg.session import work_dir
 
 AS_OF = dt.date(2024, 10, 30)
+# Earlier date that change reports compare against.
+BEFORE = dt.date(2024, 1, 1)
 
 # Attribute types of the register.
 POSTCODE = 5
@@ -154,6 +156,48 @@ def enrich(result: DataFrame, objects: DataFrame, params: DataFrame, as_of=AS_OF
             .select(*ROLLUP_COLUMNS, "objectguid", "okato", "kladr", "oktmo"))
 
 
+def house_postcodes_two_dates(house_params: DataFrame, before, after) -> DataFrame:
+    """`(region, objectid, value_before, value_after)`: each house's postcode on two dates.
+
+    One scan and one grouping serve both dates: a version counts for a date when it is
+    valid on it, and the latest startdate (then the highest id) wins as in
+    `house_postcodes`. A house without a valid version on a date has null for it.
+    """
+    on_before, on_after = valid_at(before), valid_at(after)
+    order = F.struct(F.col("startdate"), F.col("id"))
+    picked = (house_params.where((F.col("typeid") == POSTCODE) & (on_before | on_after))
+              .groupBy("region", "objectid")
+              .agg(F.max_by(F.when(on_before, F.struct(F.col("value").alias("v"))), F.when(on_before, order))
+                   .alias("_before"),
+                   F.max_by(F.when(on_after, F.struct(F.col("value").alias("v"))), F.when(on_after, order))
+                   .alias("_after")))
+    return picked.select("region", "objectid", F.col("_before.v").alias("value_before"),
+                         F.col("_after.v").alias("value_after"))
+
+
+def settlement_postcode_changes(house_params: DataFrame, adm: DataFrame, objects: DataFrame,
+                                before=BEFORE, after=AS_OF) -> DataFrame:
+    """Objects of levels 1 to 6 whose rolled-up postcode differs between two dates.
+
+    The roll-up is `settlement_postcodes` on each date; an object the roll-up does not
+    reach on a date counts as null there, and two nulls are equal. Both dates ride one
+    tree walk: each seed carries its two postcodes and every ancestor keeps the smallest
+    of each, so the tree is walked once rather than twice. Houses with no postcode on
+    either date cannot change a minimum and are left out before the walk.
+    """
+    seeds = (house_postcodes_two_dates(house_params, before, after)
+             .where(F.col("value_before").isNotNull() | F.col("value_after").isNotNull()))
+    edges = active_edges(adm)
+    nodes = walkable_nodes(adm, objects)
+    reached = propagate_min_up(seeds, edges, nodes, ["value_before", "value_after"])
+    versions = (active_only(objects).where(F.col("level").isin(1, 2, 3, 4, 5, 6))
+                .select("region", "objectid", "typename", "name", "level").distinct())
+    return (versions.join(reached, ["region", "objectid"])
+            .where(~F.col("value_before").eqNullSafe(F.col("value_after")))
+            .select("region", "objectid", "typename", "name", "level",
+                    F.col("value_before").alias("zip_before"), F.col("value_after").alias("zip_after")))
+
+
 def settlements_without_postcode(result: DataFrame, adm: DataFrame, objects: DataFrame) -> DataFrame:
     """Current settlements in the administrative tree that the roll-up gives no postcode."""
     settled = active_only(objects).where(F.col("level") == 6)
@@ -247,3 +291,8 @@ def settlements_without_postcode_job(spark: SparkSession, root: str, as_of=AS_OF
     return settlements_without_postcode(settlement_postcodes_job(spark, root, as_of), reg.adm_hierarchy,
                                         reg.addressobjects)
 
+
+
+def settlement_postcode_changes_job(spark: SparkSession, root: str, before=BEFORE, after=AS_OF) -> DataFrame:
+    reg = Register(spark, root)
+    return settlement_postcode_changes(reg.houses_params, reg.adm_hierarchy, reg.addressobjects, before, after)
