@@ -166,3 +166,41 @@ def chain_up(edges: DataFrame, seeds: DataFrame, max_depth: int = DEFAULT_MAX_DE
     for r in out[1:]:
         result = result.unionByName(r)
     return result
+
+
+def nearest_ancestor(edges: DataFrame, seeds: DataFrame, targets: DataFrame,
+                     max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+    """For each seed, its closest ancestors in `targets`: `(region, objectid, ancestor_objectid, depth)`.
+
+    `seeds` and `targets` hold `(region, objectid)`; `edges` are the edges a walk may
+    follow. The walk goes up every edge of a node; a chain stops at its first target,
+    at parent 0, or at a parent without edges. Where chains reach targets at different
+    depths the smallest wins; several targets at that depth give one row each. Each
+    round keeps one row per (seed, node), so two paths to one node never multiply, and
+    is written to the shared folder like the other walks.
+    """
+    e = cut_lineage(edges.where(F.col("parentobjid") != 0).select(*KEYS, "parentobjid")
+                    .repartition("region", "objectid"))
+    hits = targets.select(*KEYS).distinct().withColumn("_target", F.lit(True))
+    frontier = seeds.select("region", F.col("objectid").alias("_seed"), "objectid").distinct()
+    found = []
+    for depth in range(1, max_depth + 2):
+        if depth > max_depth:
+            raise CycleError(f"nearest-ancestor walk passed depth {max_depth}; the edges contain a cycle")
+        step = (frontier.join(e, KEYS).select("region", "_seed", F.col("parentobjid").alias("objectid"))
+                .distinct().join(hits, KEYS, "left"))
+        rows = write_round(step, "nearest")
+        if rows.isEmpty():
+            break
+        found.append(rows.where(F.col("_target")).select(
+            "region", F.col("_seed").alias("objectid"), F.col("objectid").alias("ancestor_objectid"),
+            F.lit(depth).cast("bigint").alias("depth")))
+        frontier = rows.where(F.col("_target").isNull()).select("region", "_seed", "objectid")
+    if not found:
+        schema = "region bigint, objectid bigint, ancestor_objectid bigint, depth bigint"
+        return seeds.sparkSession.createDataFrame([], schema)
+    out = found[0]
+    for f in found[1:]:
+        out = out.unionByName(f)
+    closest = out.groupBy(*KEYS).agg(F.min("depth").alias("depth"))
+    return out.join(closest, [*KEYS, "depth"], "left_semi")

@@ -19,8 +19,10 @@ from pyspark.sql import types as T
 
 from adreg import schemas
 from adreg.functions.expressions import house_label, tidy_separators, valid_at
+from adreg.operators.hierarchy import nearest_ancestor
 from adreg.operators.lists import ordered_list
 from adreg.operators.lookup import decode, scalar_lookup
+from adreg.operators.versions import active_only
 from adreg.sources.register import Register
 from adreg.sources.sinks import read_back, write_table
 from adreg.session import work_dir
@@ -28,6 +30,9 @@ from adreg.session import work_dir
 AS_OF = dt.date(2024, 10, 30)
 POSTCODE = 5
 DIRECTORY_COLUMNS = [f.name for f in schemas.HOUSE_DIRECTORY.fields]
+# Object levels of cities and settlements, and of streets.
+SETTLEMENT_LEVELS = (5, 6)
+STREET_LEVEL = 8
 
 
 def _in_regions(df: DataFrame, regions: Sequence[int] | None) -> DataFrame:
@@ -142,6 +147,46 @@ def houses_by_street(directory: DataFrame, cities: DataFrame) -> DataFrame:
     return raw.withColumn("housenum", tidy_separators(F.col("housenum")))
 
 
+def street_directory_by_settlement(directory: DataFrame, mun: DataFrame, objects: DataFrame,
+                                   settlement_levels: Sequence[int] = SETTLEMENT_LEVELS,
+                                   street_level: int = STREET_LEVEL) -> DataFrame:
+    """Streets grouped under their settlement, each with its postcodes and number of houses.
+
+    Streets are the directory's parents at `street_level`. Each street's postcodes are
+    the distinct non-empty postcodes of its houses, sorted and joined by ", " (null when
+    there are none); `houses` counts its distinct houses. The settlement is the nearest
+    object of `settlement_levels` (city or settlement) up the municipal tree, walking
+    only through current address objects; a street with none keeps null settlement
+    columns, and a street with two equally near settlements appears under both.
+
+    A street's postcodes are gathered as a set with a map-side step, so even a street
+    holding a large share of all houses sends only its few distinct postcodes through
+    the shuffle. The walk starts from streets and follows edges between address
+    objects only, so the far larger house edges are never walked.
+    """
+    keys = ["region", "addr_objectid", "typename", "name"]
+    postcode = F.when(F.col("zip_code") != "", F.col("zip_code"))
+    streets = (directory.where(F.col("level") == street_level).groupBy(*keys)
+               .agg(F.array_sort(F.collect_set(postcode)).alias("_zips"),
+                    F.count_distinct("h_objectid").alias("houses")))
+    current = active_only(objects)
+    edges = (mun.where(F.col("isactive") == 1).select("region", "objectid", "parentobjid")
+             .join(current.select("region", "objectid"), ["region", "objectid"], "left_semi"))
+    places = current.where(F.col("level").isin(list(settlement_levels)))
+    seeds = streets.select("region", F.col("addr_objectid").alias("objectid"))
+    nearest = nearest_ancestor(edges, seeds, places.select("region", "objectid")).select(
+        "region", F.col("objectid").alias("addr_objectid"), F.col("ancestor_objectid").alias("settlement_objectid"))
+    labels = places.select("region", F.col("objectid").alias("settlement_objectid"),
+                           F.col("typename").alias("settlement_typename"), F.col("name").alias("settlement_name"),
+                           F.col("level").alias("settlement_level")).distinct()
+    return (streets.join(nearest, ["region", "addr_objectid"], "left")
+            .join(labels, ["region", "settlement_objectid"], "left")
+            .select("region", "settlement_objectid", "settlement_typename", "settlement_name", "settlement_level",
+                    F.col("addr_objectid").alias("street_objectid"), F.col("typename").alias("street_typename"),
+                    F.col("name").alias("street_name"),
+                    F.when(F.size("_zips") > 0, F.array_join("_zips", ", ")).alias("postcodes"), "houses"))
+
+
 # Jobs over a register folder -------------------------------------------------------------
 
 def _directory(reg: Register, as_of=AS_OF, regions=None, keep_duplicates=False, house_objectid=None):
@@ -283,3 +328,8 @@ def regional_refresh_job(spark: SparkSession, root: str, first_as_of=dt.date(202
                 sort_within=["zip_code", "addr_objectid", "housenum"])
     refresh_regions(spark, _directory(reg, as_of, regions), table, regions, f"{out}/staging")
     return read_back(spark, table, schemas.HOUSE_DIRECTORY)
+
+
+def street_directory_by_settlement_job(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    reg = Register(spark, root)
+    return street_directory_by_settlement(_directory(reg, as_of), reg.mun_hierarchy, reg.addressobjects)

@@ -8,11 +8,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from adreg.operators.hierarchy import CycleError, active_edges, propagate_min_up, walkable_nodes
+from adreg.operators.hierarchy import CycleError, active_edges, nearest_ancestor, propagate_min_up, walkable_nodes
 from adreg.plans import directory as DIR
 from adreg.plans import paths as P
 from adreg.plans import settlement as S
-from register_fixture import ACTIVE_EDGES, INACTIVE_EDGES, OBJECTS, Register
+from register_fixture import ACTIVE_EDGES, HOUSE_PARAMS, INACTIVE_EDGES, OBJECTS, Register
 
 
 @pytest.fixture(scope="module")
@@ -140,3 +140,34 @@ def test_full_address(reg):
     assert got[(1, 100)] == ("обл Северная, р-н Лесной, с Сосновка, ул Мира, 2 Дом ", 4)
     assert got[(1, 103)] == ("7 Дом ", 0)  # its street is not current, so no parent is reached
     assert got[(2, 100)] == ("г Южный, 1 Дом ", 1)
+
+
+def test_street_directory_by_settlement(spark):
+    # Street 43 sits in a quarter (level 7) inside settlement 30; street 44 hangs straight off
+    # the district, so no city or settlement lies above it; its only house has an empty postcode.
+    objects = OBJECTS + [(1, 43, "ул", "Лесная", 8, 1), (1, 44, "ул", "Полевая", 8, 1), (1, 50, "кв-л", "Северный", 7, 1)]
+    moved = {103: 43, 104: 44}
+    mun = {1: [(c, moved.get(c, p)) for c, p in ACTIVE_EDGES[1]] + [(43, 50), (50, 30), (44, 20)],
+           2: ACTIVE_EDGES[2]}
+    params = [(r, o, t, "" if o == 104 else v, s, e) for r, o, t, v, s, e in HOUSE_PARAMS]
+    reg = Register(spark, objects=objects, mun=(mun, INACTIVE_EDGES), house_params=params)
+    got = {r.street_objectid: (r.settlement_objectid, r.settlement_typename, r.settlement_name, r.settlement_level,
+                               r.street_typename, r.street_name, r.postcodes, r.houses)
+           for r in DIR.street_directory_by_settlement(_directory(reg), reg.mun_hierarchy,
+                                                       reg.addressobjects).collect()}
+    assert got == {
+        40: (30, "с", "Сосновка", 6, "ул", "Мира", "101000, 101001", 3),
+        41: (30, "с", "Сосновка", 6, "пер", "Мира", "101001", 1),
+        43: (30, "с", "Сосновка", 6, "ул", "Лесная", "100000", 1),
+        44: (None, None, None, None, "ул", "Полевая", None, 1),
+    }
+
+
+def test_nearest_ancestor_cycle_raises(spark):
+    edges = spark.createDataFrame([(1, 1, 2), (1, 2, 3), (1, 3, 2)], "region bigint, objectid bigint, parentobjid bigint")
+    seeds = spark.createDataFrame([(1, 1)], "region bigint, objectid bigint")
+    targets = spark.createDataFrame([(1, 9)], "region bigint, objectid bigint")
+    with pytest.raises(CycleError):
+        nearest_ancestor(edges, seeds, targets, max_depth=4)
+    found = nearest_ancestor(edges, seeds, spark.createDataFrame([(1, 3)], "region bigint, objectid bigint"))
+    assert [tuple(r) for r in found.collect()] == [(1, 1, 3, 2)]
