@@ -203,4 +203,4 @@ def nearest_ancestor(edges: DataFrame, seeds: DataFrame, targets: DataFrame,
     for f in found[1:]:
         out = out.unionByName(f)
     closest = out.groupBy(*KEYS).agg(F.min("depth").alias("depth"))
-    return out.join(closest, [*KEYS, "depth"], "left_semi")
+    return out.join(closest, [*KEYS, "depth"], "left_semi").select(*KEYS, "ancestor_objectid", "depth")
