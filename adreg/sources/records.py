@@ -129,7 +129,13 @@ def conform(df: DataFrame, spec: EntitySpec, attrs: str = "_attrs", out: str = "
     `_reason` (name of the first failing attribute in written order, null when
     valid). Attributes the schema does not name are ignored.
     """
-    a = F.col(attrs)
+    row, reason = typed_row(F.col(attrs), spec)
+    return (df.withColumn(out, row).withColumn("_reason", reason)
+            .withColumn("_ok", F.col("_reason").isNull()))
+
+
+def typed_row(a: Column, spec: EntitySpec) -> tuple[Column, Column]:
+    """The typed struct of attribute array `a` against `spec`, and the first failing attribute's name."""
     kinds = {spec.attribute(f.name): f.dataType for f in spec.columns}
 
     def fails(x: Column) -> Column:
@@ -144,9 +150,7 @@ def conform(df: DataFrame, spec: EntitySpec, attrs: str = "_attrs", out: str = "
 
     typed = [_typed(F.get(F.filter(a, named(spec.attribute(f.name))), 0)["v"], f.dataType).cast(f.dataType)
              .alias(f.name) for f in spec.columns]
-    reason = F.get(F.filter(a, fails), 0)["n"]
-    return (df.withColumn(out, F.struct(*typed)).withColumn("_reason", reason)
-            .withColumn("_ok", F.col("_reason").isNull()))
+    return F.struct(*typed), F.get(F.filter(a, fails), 0)["n"]
 
 
 def record_element(line: Column, tags) -> Column:
