@@ -28,11 +28,10 @@ class CycleError(RuntimeError):
 def active_edges(edges: DataFrame) -> DataFrame:
     """Distinct `(region, objectid, parentobjid)` of active edge rows; repeats count once.
 
-    Hash-partitioned on `(region, objectid)` before de-duplicating, so the distinct
-    and the joins on the child key that follow share a single shuffle.
+    The distinct runs map-side before its shuffle, so many copies of one edge row
+    collapse in their own tasks instead of all meeting in one.
     """
-    active = edges.where(F.col("isactive") == 1).select("region", "objectid", "parentobjid")
-    return active.repartition("region", "objectid").distinct()
+    return edges.where(F.col("isactive") == 1).select("region", "objectid", "parentobjid").distinct()
 
 
 def walkable_nodes(edges: DataFrame, objects: DataFrame, min_level: int | None = None) -> DataFrame:
@@ -43,8 +42,10 @@ def walkable_nodes(edges: DataFrame, objects: DataFrame, min_level: int | None =
     obj = objects.where(F.col("isactive") == 1)
     if min_level is not None:
         obj = obj.where(F.col("level") > min_level)
-    has_edge = edges.where(F.col("isactive") == 1).select(*KEYS)
-    return obj.select(*KEYS).join(has_edge, KEYS, "left_semi").distinct()
+    # Both sides are made distinct on the join key itself: the reduction runs map-side
+    # and its shuffle is the one the join needs, so copies never pile up in one task.
+    has_edge = edges.where(F.col("isactive") == 1).select(*KEYS).distinct()
+    return obj.select(*KEYS).distinct().join(has_edge, KEYS, "left_semi")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

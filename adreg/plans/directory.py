@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from adreg import schemas
 from adreg.functions.expressions import house_label, tidy_separators, valid_at
-from adreg.operators.hierarchy import nearest_ancestor
+from adreg.operators.hierarchy import active_edges, nearest_ancestor
 from adreg.operators.lists import ordered_list
 from adreg.operators.lookup import decode, scalar_lookup
 from adreg.operators.versions import active_only
@@ -66,10 +66,11 @@ def house_directory(houses: DataFrame, house_params: DataFrame, mun: DataFrame,
     parent_edge = m.select("region", F.col("objectid").alias("parentobjid"))
     parent = s.select("region", F.col("objectid").alias("parentobjid"), "typename", "name", "level")
     if not keep_duplicates:
-        # The large sides are not de-duplicated before joining: that would shuffle them on
-        # all their columns and again on the join key. Repeats are rare and the final
-        # distinct collapses them. The parent side is reduced to one row per version.
-        parent = parent.join(parent_edge, ["region", "parentobjid"], "left_semi").distinct()
+        # Repeats collapse map-side before joining: many copies of one house, attribute
+        # or edge row would otherwise all meet in one join task and multiply there. The
+        # final distinct makes the result the same either way.
+        h, p, child, parent = h.distinct(), p.distinct(), child.distinct(), parent.distinct()
+        parent = parent.join(parent_edge, ["region", "parentobjid"], "left_semi")
     else:
         parent = parent.join(parent_edge, ["region", "parentobjid"])
 
@@ -170,8 +171,8 @@ def street_directory_by_settlement(directory: DataFrame, mun: DataFrame, objects
                .agg(F.array_sort(F.collect_set(postcode)).alias("_zips"),
                     F.count_distinct("h_objectid").alias("houses")))
     current = active_only(objects)
-    edges = (mun.where(F.col("isactive") == 1).select("region", "objectid", "parentobjid")
-             .join(current.select("region", "objectid"), ["region", "objectid"], "left_semi"))
+    edges = active_edges(mun).join(current.select("region", "objectid").distinct(), ["region", "objectid"],
+                                   "left_semi")
     places = current.where(F.col("level").isin(list(settlement_levels)))
     seeds = streets.select("region", F.col("addr_objectid").alias("objectid"))
     nearest = nearest_ancestor(edges, seeds, places.select("region", "objectid")).select(
