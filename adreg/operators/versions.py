@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adreg.functions.expressions import valid_at
@@ -56,3 +56,29 @@ def typed_values_wide(params: DataFrame, as_of: str | dt.date | Column, columns:
     ]
     grouped = valid.groupBy(*keys).agg(*aggs)
     return grouped.select(*keys, *[F.col(f"_{name}.v").alias(name) for name in columns.values()])
+
+
+def value_runs(df: DataFrame, keys: Sequence[str], values: Sequence[str],
+               order: Sequence[str] = ("startdate", "id")) -> DataFrame:
+    """Runs of consecutive versions that share their values, as date ranges.
+
+    Versions of each key are ordered by `order` (then by the values and enddate, nulls
+    first, so ties are settled); neighbours whose `values` are all equal, nulls
+    counting as equal, form one run. Returns `keys`, `seq` (1-based place of the run),
+    `values`, the run's first startdate, its latest enddate and `versions` merged.
+    Rows without a startdate have no place in the order and are left out. Identical
+    rows count once; they collapse map-side before the shuffle, so many copies of one
+    row never reach one task, and the ordering window holds one key's distinct versions.
+    """
+    cols = list(dict.fromkeys([*keys, *order, *values, "startdate", "enddate"]))
+    versions = df.where(F.col("startdate").isNotNull()).select(*cols).distinct()
+    ties = [F.col(v).asc_nulls_first() for v in values] + [F.col("enddate").asc_nulls_first()]
+    ordered = Window.partitionBy(*keys).orderBy(*[F.col(o).asc_nulls_first() for o in order], *ties)
+    current = F.struct(*[F.col(v) for v in values])
+    runs = (versions
+            .withColumn("_starts", F.when(F.lag(current).over(ordered).eqNullSafe(current), 0).otherwise(1))
+            .withColumn("seq", F.sum("_starts").over(ordered.rowsBetween(Window.unboundedPreceding, 0))))
+    return (runs.groupBy(*keys, "seq")
+            .agg(*[F.min(v).alias(v) for v in values], F.min("startdate").alias("startdate"),
+                 F.max("enddate").alias("enddate"), F.count(F.lit(1)).alias("versions"))
+            .select(*keys, "seq", *values, "startdate", "enddate", "versions"))

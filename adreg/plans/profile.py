@@ -5,12 +5,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adreg.functions.expressions import house_label
 from adreg.operators.lookup import decode
-from adreg.operators.versions import active_only, snapshot, typed_values_wide
+from adreg.operators.versions import active_only, snapshot, typed_values_wide, value_runs
 from adreg.plans.settlement import house_postcodes
 from adreg.sources.register import Register
 
@@ -113,24 +113,20 @@ def postcode_history(house_params: DataFrame) -> DataFrame:
     A house's postcode versions are ordered by startdate, then id. Consecutive versions
     with the same value (two nulls count as the same) form one row, from the run's first
     startdate to its latest enddate, with `seq` its place in the house's history and
-    `versions` the versions it merges. A version without a startdate has no place in the
-    order and is left out. Identical rows count once; they are collapsed by a hash
-    aggregate with a map-side step, so many copies of one row never reach one task.
-    After that, the ordering window holds one house's distinct versions.
+    `versions` the versions it merges. A version without a startdate is left out.
     """
-    cols = ["region", "objectid", "id", "value", "startdate", "enddate"]
-    versions = (house_params.where((F.col("typeid") == POSTCODE) & F.col("startdate").isNotNull())
-                .select(*cols).distinct())
-    house = Window.partitionBy("region", "objectid")
-    ordered = house.orderBy("startdate", "id", F.col("value").asc_nulls_first(), F.col("enddate").asc_nulls_first())
-    runs = (versions
-            .withColumn("_starts", F.when(F.lag("value").over(ordered).eqNullSafe(F.col("value"))
-                                          & (F.row_number().over(ordered) > 1), 0).otherwise(1))
-            .withColumn("seq", F.sum("_starts").over(ordered.rowsBetween(Window.unboundedPreceding, 0))))
-    return (runs.groupBy("region", "objectid", "seq")
-            .agg(F.min("value").alias("value"), F.min("startdate").alias("startdate"),
-                 F.max("enddate").alias("enddate"), F.count(F.lit(1)).alias("versions"))
-            .select("region", "objectid", "seq", "value", "startdate", "enddate", "versions"))
+    return value_runs(house_params.where(F.col("typeid") == POSTCODE), ["region", "objectid"], ["value"])
+
+
+def object_name_history(objects: DataFrame) -> DataFrame:
+    """Every name, type and level each address object has had, as date ranges.
+
+    All versions count, active or not, ordered by startdate then id; consecutive
+    versions with the same type, name and level merge into one row. A rename, a change
+    of type (village to town) or of level starts a new row; a version without a
+    startdate is left out.
+    """
+    return value_runs(objects, ["region", "objectid"], ["typename", "name", "level"])
 
 
 def lookup_object(df: DataFrame, region: int, objectid: int) -> DataFrame:
@@ -196,3 +192,7 @@ def object_edge_lookup_job(spark: SparkSession, root: str, region: int = 50, obj
 
 def postcode_history_job(spark: SparkSession, root: str) -> DataFrame:
     return postcode_history(Register(spark, root).houses_params)
+
+
+def object_name_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return object_name_history(Register(spark, root).addressobjects)

@@ -99,3 +99,28 @@ def test_postcode_history_brute_force(reg, spark):
         expected += [(*key, i + 1, *run) for i, run in enumerate(runs)]
     got = [tuple(r) for r in PR.postcode_history(reg.houses_params).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_object_name_history(spark):
+    # Made-up names: a rename, a change of type, two equal versions in a row, an undated version.
+    rows = [  # region, objectid, id, typename, name, level, start, end, isactive
+        (1, 30, 1, "д", "Сосновка", 6, D(2000, 1, 1), D(2010, 1, 1), 0),
+        (1, 30, 2, "д", "Сосновый", 6, D(2010, 1, 1), D(2015, 1, 1), 0),
+        (1, 30, 3, "пгт", "Сосновый", 6, D(2015, 1, 1), D(2020, 1, 1), 0),
+        (1, 30, 4, "пгт", "Сосновый", 6, D(2020, 1, 1), D(2022, 1, 1), 0),
+        (1, 30, 4, "пгт", "Сосновый", 6, D(2020, 1, 1), D(2022, 1, 1), 0),  # an exact repeat
+        (1, 30, 5, "пгт", "Сосновый", 6, D(2022, 1, 1), OPEN, 1),
+        (1, 30, 6, "г", "Сосновый", 5, None, OPEN, 1),
+        (2, 30, 7, "ул", None, 8, D(2020, 1, 1), OPEN, 1),
+    ]
+    schema = schemas.ADDRESSOBJECTS
+    full = [dict(region=r, id=i, objectid=o, typename=t, name=n, level=lv, startdate=s, enddate=e, isactive=a)
+            for r, o, i, t, n, lv, s, e, a in rows]
+    objects = spark.createDataFrame([tuple(x.get(f.name) for f in schema.fields) for x in full], schema)
+    got = sorted(tuple(r) for r in PR.object_name_history(objects).collect())
+    assert got == [
+        (1, 30, 1, "д", "Сосновка", 6, D(2000, 1, 1), D(2010, 1, 1), 1),
+        (1, 30, 2, "д", "Сосновый", 6, D(2010, 1, 1), D(2015, 1, 1), 1),
+        (1, 30, 3, "пгт", "Сосновый", 6, D(2015, 1, 1), OPEN, 3),
+        (2, 30, 1, "ул", None, 8, D(2020, 1, 1), OPEN, 1),
+    ]
