@@ -10,7 +10,8 @@ are emitted. Records of files that never complete are never emitted; rejects go
 a quarantine folder.
 
 State is therefore the staged records plus a few bytes per file and batch, not
-whole files held in executor memory.
+whole files held in executor memory. Staged records sit in one folder per file, so
+emitting a file reads only its own records.
 """
 
 from __future__ import annotations
@@ -39,9 +40,14 @@ PROGRESS = "path string, lines bigint, closing_line bigint, epoch bigint"
 RECORD_COLUMNS = [f.name for f in schemas.HOUSES_PARAMS.fields]
 
 
-def _records_schema() -> str:
+def _records_schema(staged: bool = False) -> str:
     cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.HOUSES_PARAMS.fields)
-    return f"path string, line bigint, {cols}, epoch bigint"
+    return f"path string, line bigint, {cols}, epoch bigint" + (", file_key bigint" if staged else "")
+
+
+def _file_key(path):
+    """Folder key of a file's staged records: a 64-bit hash of its path."""
+    return F.xxhash64(path)
 
 
 def process_batch(out: str):
@@ -54,8 +60,8 @@ def process_batch(out: str):
         recs = D.typed_records(lines)
         (recs.where(F.col("_ok"))
          .select("path", "line", "region", *[F.col(f"_{TABLE}.{c}").alias(c) for c in RECORD_COLUMNS if c != "region"])
-         .select("path", "line", *RECORD_COLUMNS)
-         .write.mode("overwrite").parquet(f"{out}/records/epoch={epoch}"))
+         .select("path", "line", *RECORD_COLUMNS, _file_key(F.col("path")).alias("file_key"))
+         .write.mode("overwrite").partitionBy("file_key").parquet(f"{out}/records/epoch={epoch}"))
         (recs.where(~F.col("_ok")).select("path", "line", "region", F.col("_reason").alias("reason"), "line_text")
          .write.mode("overwrite").parquet(f"{out}/quarantine/epoch={epoch}"))
         c = D.classified_lines(lines)
@@ -70,8 +76,14 @@ def process_batch(out: str):
         earlier = _read(spark, f"{out}/emitted_files", "path string, epoch bigint").where(F.col("epoch") < epoch)
         fresh = complete.join(earlier.select("path"), "path", "left_anti")
         fresh.write.mode("overwrite").parquet(f"{out}/emitted_files/epoch={epoch}")
-        staged = _read(spark, f"{out}/records", _records_schema()).where(F.col("epoch") <= epoch)
-        (staged.join(spark.read.parquet(f"{out}/emitted_files/epoch={epoch}"), "path", "left_semi").drop("epoch")
+        fresh = spark.read.parquet(f"{out}/emitted_files/epoch={epoch}")
+        # Records are staged in one folder per file, so only the folders of the files that
+        # completed in this batch are read, not everything staged so far. The keys are a
+        # short list: one per file completed in the batch.
+        keys = [r.k for r in fresh.select(_file_key(F.col("path")).alias("k")).distinct().collect()]
+        staged = (_read(spark, f"{out}/records", _records_schema(staged=True))
+                  .where((F.col("epoch") <= epoch) & F.col("file_key").isin(keys)))
+        (staged.join(fresh, "path", "left_semi").drop("epoch", "file_key")
          .write.mode("overwrite").parquet(f"{out}/emitted/epoch={epoch}"))
 
     return run
