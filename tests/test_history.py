@@ -124,3 +124,22 @@ def test_object_name_history(spark):
         (1, 30, 3, "пгт", "Сосновый", 6, D(2015, 1, 1), OPEN, 3),
         (2, 30, 1, "ул", None, 8, D(2020, 1, 1), OPEN, 1),
     ]
+
+
+def test_postcode_version_gaps(spark):
+    from adreg.plans import checks as C
+    rows = [  # region, objectid, id, typeid, value, start, end
+        (1, 7, 1, 5, "100", D(2010, 1, 1), D(2012, 1, 1)),
+        (1, 7, 2, 5, "110", D(2012, 1, 1), D(2014, 1, 1)),  # starts on the previous end: normal
+        (1, 7, 3, 5, "120", D(2014, 1, 11), D(2016, 1, 1)),  # ten days without a postcode
+        (1, 7, 4, 5, "130", D(2015, 12, 1), OPEN),  # starts a month before the previous end
+        (1, 7, 4, 5, "130", D(2015, 12, 1), OPEN),  # an exact repeat counts once
+        (1, 7, 5, 5, "140", D(2017, 1, 1), None),  # no end date: left out
+        (1, 8, 6, 6, "okato", D(2010, 1, 1), D(2011, 1, 1)),  # another attribute type
+        (1, 8, 7, 6, "okato", D(2012, 1, 1), OPEN),
+    ]
+    got = sorted(tuple(r) for r in C.postcode_version_gaps(_params(spark, rows)).collect())
+    assert got == [
+        (1, 7, 2, 3, D(2014, 1, 1), D(2014, 1, 11), 10, "gap"),
+        (1, 7, 3, 4, D(2016, 1, 1), D(2015, 12, 1), -31, "overlap"),
+    ]
