@@ -1,4 +1,4 @@
-"""Postcode history and settlement postcode changes on small registers with known results."""
+"""Version histories, postcode version gaps and settlement postcode changes, with known results."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adreg import schemas
+from adreg.plans import checks as C
 from adreg.plans import profile as PR
 from adreg.plans import settlement as S
 from register_fixture import Register
@@ -127,7 +128,6 @@ def test_object_name_history(spark):
 
 
 def test_postcode_version_gaps(spark):
-    from adreg.plans import checks as C
     rows = [  # region, objectid, id, typeid, value, start, end
         (1, 7, 1, 5, "100", D(2010, 1, 1), D(2012, 1, 1)),
         (1, 7, 2, 5, "110", D(2012, 1, 1), D(2014, 1, 1)),  # starts on the previous end: normal
