@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adreg.session import shared_dir, work_dir
+from adreg.session import work_dir
 
 KEYS = ["region", "objectid"]
 DEFAULT_MAX_DEPTH = 32
@@ -48,15 +48,24 @@ def walkable_nodes(edges: DataFrame, objects: DataFrame, min_level: int | None =
     return obj.select(*KEYS).distinct().join(has_edge, KEYS, "left_semi")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise `df` in the shared checkpoint folder and drop its lineage.
+def cut_lineage(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Materialise `df` hash-partitioned on `keys` in the shared checkpoint folder.
 
-    Keeps the output partitioning, so a table that every round joins is shuffled
-    once. A reliable checkpoint computes its input twice (once to count, once to
-    write), so it is used only for such reused tables.
+    For a table that every round of a walk joins on `keys`: the checkpoint keeps its
+    hash partitioning, so later joins read it in place and shuffle only their other
+    side. The table is first written as Parquet (one job), so the checkpointed plan
+    starts at plain files and its partitioning names the same columns it outputs.
+    Adaptive execution would hide that partitioning from the checkpoint, so this one
+    plan is made without it; the joins that follow are adaptive again.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    staged = write_round(df, "reused").repartition(*keys)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return staged.checkpoint(eager=True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
 
 
 def write_round(df: DataFrame, name: str = "round") -> DataFrame:
@@ -91,8 +100,7 @@ def propagate_min_up(seeds: DataFrame, edges: DataFrame, nodes: DataFrame, value
     than leaves, and a parent with many children is reduced map-side.
     """
     values = [value] if isinstance(value, str) else list(value)
-    node_edges = edges.join(nodes, KEYS, "left_semi").repartition("region", "objectid")
-    node_edges = cut_lineage(node_edges)
+    node_edges = cut_lineage(edges.join(nodes, KEYS, "left_semi"), KEYS)
 
     def step_up(rows: DataFrame) -> DataFrame:
         return (rows.where(F.col("parentobjid") != 0)
@@ -125,7 +133,7 @@ def ancestor_pairs(edges: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> Data
     parents may meet one ancestor at two depths; the smallest is kept.
     """
     e = edges.where(F.col("parentobjid") != 0)
-    e = cut_lineage(e.repartition("region", "objectid"))
+    e = cut_lineage(e, KEYS)
     level = e.select("region", "objectid", F.col("parentobjid").alias("ancestor_objectid"))
     found = []
     for depth in range(1, max_depth + 2):
@@ -180,8 +188,7 @@ def nearest_ancestor(edges: DataFrame, seeds: DataFrame, targets: DataFrame,
     round keeps one row per (seed, node), so two paths to one node never multiply, and
     is written to the shared folder like the other walks.
     """
-    e = cut_lineage(edges.where(F.col("parentobjid") != 0).select(*KEYS, "parentobjid")
-                    .repartition("region", "objectid"))
+    e = cut_lineage(edges.where(F.col("parentobjid") != 0).select(*KEYS, "parentobjid"), KEYS)
     hits = targets.select(*KEYS).distinct().withColumn("_target", F.lit(True))
     frontier = seeds.select("region", F.col("objectid").alias("_seed"), "objectid").distinct()
     found = []
