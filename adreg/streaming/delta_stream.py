@@ -10,8 +10,8 @@ are emitted. Records of files that never complete are never emitted; rejects go
 a quarantine folder.
 
 State is therefore the staged records plus a few bytes per file and batch, not
-whole files held in executor memory. Staged records sit in one folder per file, so
-emitting a file reads only its own records.
+whole files held in executor memory. Staged records sit in folders by a hash bucket of
+their file, so emitting a file reads only its bucket.
 """
 
 from __future__ import annotations
@@ -45,9 +45,14 @@ def _records_schema(staged: bool = False) -> str:
     return f"path string, line bigint, {cols}, epoch bigint" + (", file_key bigint" if staged else "")
 
 
+# Staged records are spread over this many folders per batch by a hash of their file's
+# path: emitting a file reads only its bucket, and the folder count stays bounded.
+FILE_BUCKETS = 16
+
+
 def _file_key(path):
-    """Folder key of a file's staged records: a 64-bit hash of its path."""
-    return F.xxhash64(path)
+    """Folder key of a file's staged records: its path hashed into one of FILE_BUCKETS."""
+    return F.pmod(F.xxhash64(path), F.lit(FILE_BUCKETS))
 
 
 def process_batch(out: str):
@@ -77,9 +82,9 @@ def process_batch(out: str):
         fresh = complete.join(earlier.select("path"), "path", "left_anti")
         fresh.write.mode("overwrite").parquet(f"{out}/emitted_files/epoch={epoch}")
         fresh = spark.read.parquet(f"{out}/emitted_files/epoch={epoch}")
-        # Records are staged in one folder per file, so only the folders of the files that
-        # completed in this batch are read, not everything staged so far. The keys are a
-        # short list: one per file completed in the batch.
+        # Records are staged in folders keyed by file bucket, so only the buckets of the
+        # files that completed in this batch are read, not everything staged so far. The
+        # keys are a short list: at most FILE_BUCKETS numbers.
         keys = [r.k for r in fresh.select(_file_key(F.col("path")).alias("k")).distinct().collect()]
         staged = (_read(spark, f"{out}/records", _records_schema(staged=True))
                   .where((F.col("epoch") <= epoch) & F.col("file_key").isin(keys)))
