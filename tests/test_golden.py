@@ -8,10 +8,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from adreg.operators.hierarchy import CycleError, active_edges, nearest_ancestor, propagate_min_up, walkable_nodes
+from adreg.operators.hierarchy import (KEYS, CycleError, active_edges, cut_lineage, nearest_ancestor, propagate_min_up,
+                                       walkable_nodes)
 from adreg.plans import directory as DIR
 from adreg.plans import paths as P
 from adreg.plans import settlement as S
+from adreg.sources.sinks import read_back
 from register_fixture import ACTIVE_EDGES, HOUSE_PARAMS, INACTIVE_EDGES, OBJECTS, Register
 
 
@@ -171,3 +173,26 @@ def test_nearest_ancestor_cycle_raises(spark):
         nearest_ancestor(edges, seeds, targets, max_depth=4)
     found = nearest_ancestor(edges, seeds, spark.createDataFrame([(1, 3)], "region bigint, objectid bigint"))
     assert [tuple(r) for r in found.collect()] == [(1, 1, 3, 2)]
+
+
+def test_reused_walk_table_is_read_in_place(spark, tmp_path):
+    rows = [(1, i, i + 1, 1) for i in range(200)] + [(1, 5, 6, 1)]
+    path = str(tmp_path / "edges")
+    spark.createDataFrame(rows, "region bigint, objectid bigint, parentobjid bigint, isactive bigint") \
+        .write.parquet(path)
+    edges = read_back(spark, path, spark.read.parquet(path).schema)
+    reused = cut_lineage(active_edges(edges), KEYS)
+    other = (spark.createDataFrame([(1, i, i) for i in range(200)], "region bigint, objectid bigint, v bigint")
+             .groupBy(*KEYS).agg(F.min("v").alias("v")))
+    # Broadcast joins are switched off here: at this size the join would otherwise broadcast
+    # and no side would be shuffled, whatever the partitioning.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = other.join(reused, KEYS)
+        assert joined.count() == 200
+        joined.write.format("noop").mode("overwrite").save()
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("Exchange hashpartitioning") == 1, plan
