@@ -10,10 +10,11 @@ shingles that occur in the document decides.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,6 +73,29 @@ class ItemIndex:
             minima, text, nth = np.minimum.reduceat(minima, even, axis=0), text[even], nth[even] // 2
 
 
+def _search(shared: Broadcast, width: int, least: float) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+    """For each text, the items of a broadcast block that it contains."""
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        names, index = shared.value
+        for texts in batches:
+            rows, hits, shares, done = [], [], [], 0
+            for block in blocks(texts):
+                at, hashes = block.lowered().windows(width)
+                sizes = np.bincount(block.word_text[at], minlength=block.n)
+                bounds = np.append(0, np.cumsum(sizes))
+                for text, item in index.candidates(hashes, sizes):
+                    share = float(np.isin(index.shingles[item], hashes[bounds[text] : bounds[text + 1]]).mean())
+                    if share >= least:
+                        rows.append(done + text)
+                        hits.append(item)
+                        shares.append(share)
+                done += block.n
+            matches = pa.StructArray.from_arrays([names.take(pa.array(hits, pa.int64())), pa.array(shares, pa.float64())], names=["item_id", "containment"])
+            yield pa.ListArray.from_arrays(pa.array(np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32)), matches)
+
+    return search
+
+
 def item_matches(items: DataFrame, text: str | Column, width: int = 5, containment: float = 0.8) -> Column:
     """Array of the items found in a text, as structs of item_id and containment.
 
@@ -89,25 +113,7 @@ def item_matches(items: DataFrame, text: str | Column, width: int = 5, containme
         index = ItemIndex(own.column("text").to_pylist(), width)
         shared = items.sparkSession.sparkContext.broadcast((own.column("item_id").combine_chunks(), index))
 
-        def search(batches: Iterator[pa.Array], shared=shared) -> Iterator[pa.Array]:
-            names, index = shared.value
-            for texts in batches:
-                rows, hits, shares, done = [], [], [], 0
-                for block in blocks(texts):
-                    at, hashes = block.lowered().windows(width)
-                    sizes = np.bincount(block.word_text[at], minlength=block.n)
-                    bounds = np.append(0, np.cumsum(sizes))
-                    for text, item in index.candidates(hashes, sizes):
-                        share = float(np.isin(index.shingles[item], hashes[bounds[text] : bounds[text + 1]]).mean())
-                        if share >= containment:
-                            rows.append(done + text)
-                            hits.append(item)
-                            shares.append(share)
-                    done += block.n
-                matches = pa.StructArray.from_arrays([names.take(pa.array(hits, pa.int64())), pa.array(shares, pa.float64())], names=["item_id", "containment"])
-                yield pa.ListArray.from_arrays(pa.array(np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32)), matches)
-
-        found.append(F.arrow_udf(search, f"array<struct<item_id: {kind}, containment: double>>")(text))
+        found.append(F.arrow_udf(_search(shared, width, containment), f"array<struct<item_id: {kind}, containment: double>>")(text))
     return F.concat(*found)
 
 
