@@ -2,7 +2,7 @@
 
 A task hashes the windows of its texts and sends them on in sorted blocks, one for each
 bucket of the hash space, in a few bytes a window. All windows of one hash meet in one
-bucket. A task sends at most two windows of one hash: those beyond are settled on
+bucket, and what is found there goes back to its documents in the same form. A task sends at most two windows of one hash: those beyond are settled on
 the spot, so a passage in a third of all texts is no hot spot.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adreg.llm.tables import stored
-from adreg.llm.text import Block, blocks
+from adreg.llm.text import Block, blocks, mix
 
 CHUNK = 600_000  # windows that a task sorts at once, and about as many as a bucket gets
 _KEY_BITS = np.uint64(40)  # besides the bucket's
@@ -101,7 +101,7 @@ _ORDERED = np.uint64(1 << 63)  # turns the order of signed numbers into that of
 
 
 def _rows(parts: list[tuple[int, bool, Windows]]) -> pa.RecordBatch:
-    columns = {"bucket": [p[0] for p in parts], "n": [len(p[2].key) for p in parts], "settled": [p[1] for p in parts]}
+    columns = {"bucket": pa.array([p[0] for p in parts], pa.int64()), "n": pa.array([len(p[2].key) for p in parts], pa.int64()), "settled": pa.array([p[1] for p in parts], pa.bool_())}
     columns |= {c: pa.array([_pack(getattr(p[2], c)) for p in parts], pa.binary()) for c in _SENT}
     return pa.RecordBatch.from_pydict(columns)
 
@@ -135,7 +135,8 @@ def exchange(texts: DataFrame, find: Find, settle: Callable[[Windows], Windows],
     second hash, document and value, and returns those to report. Windows of which the
     task has sent two with both hashes equal are reported as they are. `windows` is about how many there are. Returns _doc, _copy and the array `found`.
     """
-    buckets = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), windows // CHUNK + 1)
+    homes = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), windows // (8 * CHUNK))
+    buckets = max(homes, windows // CHUNK + 1)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, chunk = [], 0
@@ -161,16 +162,23 @@ def exchange(texts: DataFrame, find: Find, settle: Callable[[Windows], Windows],
         if parts[False]:
             found = [*found, settle(Windows.joined(parts[False]).shared())]
         found = Windows.joined(found)
+        home = mix(found.doc ^ mix(found.copy)) % np.uint64(homes)
+        order = np.argsort(home)
+        found, home = found[order], home[order]
+        bounds = np.flatnonzero(np.append(True, home[1:] != home[:-1])[: len(home)])
+        return pa.Table.from_batches([_rows([(int(home[a]), True, found[a:b]) for a, b in zip(bounds, np.append(bounds[1:], len(home)), strict=False)])])
+
+    def gather(table: pa.Table) -> pa.Table:
+        found = Windows.joined([Windows(*(_unpack(row[c], row["n"]) for c in _SENT)) for row in table.to_pylist()])
         found = found[np.lexsort((found.value, found.copy, found.doc))]
-        new = np.append(True, (found.doc[1:] != found.doc[:-1]) | (found.copy[1:] != found.copy[:-1])) if len(found.key) else np.zeros(0, dtype=bool)
-        bounds = np.flatnonzero(new)
+        bounds = np.flatnonzero(np.append(True, (found.doc[1:] != found.doc[:-1]) | (found.copy[1:] != found.copy[:-1])))
         ids = [pa.array((x[bounds] ^ _ORDERED).view(np.int64)) for x in (found.doc, found.copy)]
-        lists = pa.ListArray.from_arrays(pa.array(np.append(bounds, len(new)).astype(np.int32)), pa.array(found.value.view(np.int64)))
+        lists = pa.ListArray.from_arrays(pa.array(np.append(bounds, len(found.key)).astype(np.int32)), pa.array(found.value.view(np.int64)))
         return pa.Table.from_arrays([*ids, lists], names=["_doc", "_copy", "found"])
 
     sent = texts.drop("doc_id", "_rest").mapInArrow(send, _SCHEMA)
-    met = sent.groupBy("bucket").applyInArrow(meet, f"{_TEXT}, found array<long>")
-    return met.groupBy("_doc", "_copy").agg(F.flatten(F.collect_list("found")).alias("found"))
+    met = sent.groupBy("bucket").applyInArrow(meet, _SCHEMA)
+    return met.groupBy("bucket").applyInArrow(gather, f"{_TEXT}, found array<long>")
 
 
 def with_found(documents: DataFrame, found: DataFrame, how: str = "left", limit: int = 2_000_000) -> DataFrame:
