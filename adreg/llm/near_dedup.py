@@ -7,8 +7,9 @@ candidates.
 
 Documents with equal sets form one class and are compared once. In every group of
 classes that share a band, all are first compared with the one that shares most bands
-with others, which joins a set of variants through their common original. Only
-classes that are still apart are then compared with each other.
+with others, which joins a set of variants through their common original. Those still
+apart are compared with another member for each band they share, and only what even
+then stays apart is compared pair by pair.
 """
 
 from __future__ import annotations
@@ -120,6 +121,17 @@ def _confirmed(documents: DataFrame, pairs: DataFrame, width: int, similarity: f
     return stored(both.where(_similar(width, similarity)("_left", "_right")).select("a", "b"), "confirmed")
 
 
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members, with their component, of the bands that hold more than one component."""
+    grouped = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = grouped.groupBy("band").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low != _high")
+    return stored(grouped.join(mixed.select("band"), "band"), "apart")
+
+
 def near_duplicates(documents: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
     """Group documents linked by a Jaccard similarity of their shingle sets of at least `similarity`.
 
@@ -132,7 +144,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, similarity: float = 0.
     signed = stored(signatures(documents, width), "signatures")
     classes = signed.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"))
     classes = stored(classes, "classes")
-    members = classes.where("first IS NOT NULL").select(F.explode("bands").alias("band"), F.col("first").alias("id"))
+    members = classes.where("first IS NOT NULL").select(F.explode("bands").alias("band"), F.col("first").alias("id"), F.col("n_shingles").alias("size"))
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(members.join(shared, "band"), "bands")
 
@@ -140,19 +152,26 @@ def near_duplicates(documents: DataFrame, width: int = 5, similarity: float = 0.
     leader = F.max_by("id", F.struct("shares", -F.col("id"))).alias("a")
     leaders = members.join(central, "id").groupBy("band").agg(leader)
     pairs = members.join(leaders, "band").where("id != a").select("a", F.col("id").alias("b"))
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    tested = stored(pairs, "tested")
+    tested = stored(_ordered(pairs), "tested")
     links = _confirmed(documents, tested, width, similarity)
     groups = components(links)
 
-    grouped = members.join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
-    mixed = grouped.groupBy("band").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low != _high")
-    apart = stored(grouped.join(mixed.select("band"), "band"), "apart")
-    other = apart.select("band", F.col("id").alias("b"), F.col("component").alias("_other"))
-    rest = apart.withColumnRenamed("id", "a").join(other, "band").where("component != _other AND a < b").select("a", "b").distinct()
-    more = _confirmed(documents, rest.join(tested, ["a", "b"], "left_anti"), width, similarity)
-    if not more.isEmpty():
-        groups = components(links.union(more))
+    apart = _apart(members, groups)
+    other = apart.groupBy("band").agg(F.max_by(F.struct("id", "component"), F.xxhash64("id", "band")).alias("other"))
+    pairs = apart.join(other, "band").where("component != other.component").select(F.col("other.id").alias("a"), F.col("id").alias("b"))
+    more = stored(_ordered(pairs).join(tested, ["a", "b"], "left_anti"), "tested")
+    tested, found = tested.union(more), _confirmed(documents, more, width, similarity)
+    if not found.isEmpty():
+        links = links.union(found)
+        groups = components(links)
+
+    apart = _apart(apart.drop("component"), groups)
+    other = apart.select("band", F.col("id").alias("b"), F.col("component").alias("_other"), F.col("size").alias("_size"))
+    near_size = F.least("size", "_size") >= similarity * F.greatest("size", "_size") - 1e-6
+    rest = apart.withColumnRenamed("id", "a").join(other, "band").where((F.col("component") != F.col("_other")) & (F.col("a") < F.col("b")) & near_size)
+    found = _confirmed(documents, rest.select("a", "b").distinct().join(tested, ["a", "b"], "left_anti"), width, similarity)
+    if not found.isEmpty():
+        groups = components(links.union(found))
 
     groups = groups.withColumnRenamed("id", "first")
     found = classes.select("set_a", "set_b", "n_shingles", "first").join(groups, "first", "left")
