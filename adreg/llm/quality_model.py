@@ -73,11 +73,11 @@ def _feature_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             done += block.n
 
 
-def train(rated: DataFrame, texts: int = 8000, epochs: int = 8, min_texts: int = 4, rate: float = 0.1, decay: float = 1e-3) -> OrdinalModel:
+def train(rated: DataFrame, texts: int = 8000, steps: int = 1000, min_texts: int = 4, rate: float = 0.1, decay: float = 1e-3) -> OrdinalModel:
     """Fit the model to the columns `text` and `grade` (0, 1, ...) of rated rows.
 
     `texts` bounds the expected number of sampled rows; only their feature numbers
-    reach the driver. Features of fewer than `min_texts` sampled texts are ignored.
+    reach the driver. `steps` is the least number of batches of 64 texts to learn from. Features of fewer than `min_texts` sampled texts are ignored.
     Rows without a text or grade are left out.
     """
     rated = rated.select("text", F.col("grade").cast("int").alias("grade")).where("text IS NOT NULL AND grade IS NOT NULL")
@@ -99,8 +99,9 @@ def train(rated: DataFrame, texts: int = 8000, epochs: int = 8, min_texts: int =
     model = OrdinalModel(np.zeros(BUCKETS), np.log(below / (1 - below)))
     seen, moved = np.full(BUCKETS, 1e-6), np.full(levels, 1e-6)
     random = np.random.default_rng(0)
-    for _ in range(epochs):
-        for batch in np.array_split(random.permutation(len(grade)), max(1, len(grade) // 64)):
+    batches = max(1, len(grade) // 64)
+    for _ in range(-(-steps // batches)):
+        for batch in np.array_split(random.permutation(len(grade)), batches):
             picked = np.concatenate([np.arange(bounds[i], bounds[i + 1]) for i in batch]) if len(batch) else batch
             own, at = ids[picked], np.repeat(np.arange(len(batch)), bounds[batch + 1] - bounds[batch])
             score = np.bincount(at, model.weights[own], minlength=len(batch))
