@@ -5,24 +5,28 @@ root. Every walk stays inside one region, so every join key starts with
 `region` and is never `region` alone: regions differ greatly in size, and
 `(region, objectid)` spreads a large region over many tasks.
 
-Walks are bounded loops of joins, one shuffle round per tree level. Each round
-is checkpointed to the shared folder so that lineage stays short and a lost
+Walks are loops of joins, one shuffle round per tree level, and end on trees of any
+depth and on cycles: beyond PLAIN_ROUNDS a round carries on only what earlier rounds
+have not reached or what improves on them. Each round is checkpointed to the shared folder so that lineage stays short and a lost
 executor only costs the current round.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adreg.session import work_dir
 
 KEYS = ["region", "objectid"]
-DEFAULT_MAX_DEPTH = 32
+PLAIN_ROUNDS = 10  # register trees are shallower; comparing with earlier rounds pays only beyond
 
 
 class CycleError(RuntimeError):
-    """A walk went deeper than its bound, which only happens on a cycle."""
+    """A path that must be listed whole meets an object twice."""
 
 
 def active_edges(edges: DataFrame) -> DataFrame:
@@ -81,8 +85,7 @@ def write_round(df: DataFrame, name: str = "round") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def propagate_min_up(seeds: DataFrame, edges: DataFrame, nodes: DataFrame, value: str | list[str] = "value",
-                     max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+def propagate_min_up(seeds: DataFrame, edges: DataFrame, nodes: DataFrame, value: str | list[str] = "value") -> DataFrame:
     """Carry every seed value to all its ancestors and keep the smallest per ancestor.
 
     `seeds` holds `(region, objectid, value)` for leaves; `edges` are active edges;
@@ -107,11 +110,22 @@ def propagate_min_up(seeds: DataFrame, edges: DataFrame, nodes: DataFrame, value
                 .groupBy("region", F.col("parentobjid").alias("objectid"))
                 .agg(*[F.min(v).alias(v) for v in values]))
 
+    def improved(rows: DataFrame) -> DataFrame:
+        best = smallest(reached).select(*KEYS, *[F.col(v).alias(f"_{v}") for v in values], F.lit(True).alias("_seen"))
+        lower = F.col("_seen").isNull()
+        for v in values:
+            lower = lower | (F.col(v) < F.col(f"_{v}")) | (F.col(v).isNotNull() & F.col(f"_{v}").isNull())
+        return rows.join(best, KEYS, "left").where(lower).select(*rows.columns)
+
+    def smallest(rounds: list[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.unionByName, rounds).groupBy(*KEYS).agg(*[F.min(v).alias(v) for v in values])
+
     frontier = step_up(seeds.join(edges, KEYS))
     reached = []
-    for depth in range(1, max_depth + 2):
-        if depth > max_depth:
-            raise CycleError(f"tree walk passed depth {max_depth}; the edges contain a cycle")
+    for depth in count(1):
+        if depth > PLAIN_ROUNDS:
+            reached = [write_round(smallest(reached), "reached")]
+            frontier = improved(frontier)
         rows = write_round(frontier.join(node_edges, KEYS), "rollup")
         if rows.isEmpty():
             break
@@ -119,66 +133,67 @@ def propagate_min_up(seeds: DataFrame, edges: DataFrame, nodes: DataFrame, value
         frontier = step_up(rows)
     if not reached:
         return seeds.sparkSession.createDataFrame([], seeds.select(*KEYS, *values).schema)
-    out = reached[0]
-    for r in reached[1:]:
-        out = out.unionByName(r)
-    return out.groupBy(*KEYS).agg(*[F.min(v).alias(v) for v in values])
+    return smallest(reached)
 
 
-def ancestor_pairs(edges: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+def ancestor_pairs(edges: DataFrame) -> DataFrame:
     """Transitive closure of active edges: `(region, objectid, ancestor_objectid, depth)`.
 
     The direct parent has depth 1. A parent without an edge of its own is still an
     ancestor but ends that chain; parent 0 is never an ancestor. An object with two
-    parents may meet one ancestor at two depths; the smallest is kept.
+    parents may meet one ancestor at two depths; the smallest is kept. On a cycle an
+    object is its own ancestor. Without edges there are no rows.
     """
     e = edges.where(F.col("parentobjid") != 0)
     e = cut_lineage(e, KEYS)
     level = e.select("region", "objectid", F.col("parentobjid").alias("ancestor_objectid"))
     found = []
-    for depth in range(1, max_depth + 2):
-        if depth > max_depth:
-            raise CycleError(f"closure passed depth {max_depth}; the edges contain a cycle")
-        level = write_round(level.distinct(), "closure")
-        if level.isEmpty():
+    for depth in count(1):
+        level = level.distinct()
+        if depth > PLAIN_ROUNDS:
+            level = level.join(reduce(DataFrame.unionByName, found).drop("depth"), level.columns, "left_anti")
+        level = write_round(level, "closure")
+        if level.isEmpty() and found:
             break
         found.append(level.withColumn("depth", F.lit(depth).cast("bigint")))
         level = (level.join(e.select("region", F.col("objectid").alias("ancestor_objectid"),
                                      F.col("parentobjid").alias("_next")), ["region", "ancestor_objectid"])
                  .select("region", "objectid", F.col("_next").alias("ancestor_objectid")))
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out.groupBy("region", "objectid", "ancestor_objectid").agg(F.min("depth").alias("depth"))
+    return reduce(DataFrame.unionByName, found).groupBy("region", "objectid", "ancestor_objectid").agg(F.min("depth").alias("depth"))
 
 
-def chain_up(edges: DataFrame, seeds: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+def chain_up(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Every edge row on the way up from `seeds`, as a multiset, with a depth counter.
 
     `seeds` are edge rows at depth 1. Each step takes every edge row of the same
     region whose objectid is the previous row's parent; repeated rows multiply as in
-    a recursive union-all. The walk ends at parent 0 or a parent without rows.
+    a recursive union-all. The walk ends at parent 0 or a parent without rows. Without
+    seeds there are no rows. A chain that meets an object twice has no end: CycleError
+    names the object.
     """
-    rows = seeds.withColumn("depth", F.lit(1).cast("bigint"))
+    columns = [*seeds.columns, "depth"]
+    rows = seeds.withColumns({"depth": F.lit(1).cast("bigint"), "_path": F.array("objectid")})
     out = []
-    for depth in range(1, max_depth + 2):
-        if depth > max_depth:
-            raise CycleError(f"chain passed depth {max_depth}; the edges contain a cycle")
+    for depth in count(2):
         rows = write_round(rows, "chain")
-        if rows.isEmpty():
+        if rows.isEmpty() and out:
             break
-        out.append(rows)
-        parents = rows.where(F.col("parentobjid") != 0).select("region", F.col("parentobjid").alias("objectid"))
-        rows = (parents.join(edges, KEYS).withColumn("depth", F.lit(depth + 1).cast("bigint"))
-                .select(*out[0].columns))
-    result = out[0]
-    for r in out[1:]:
-        result = result.unionByName(r)
-    return result
-
-
-def nearest_ancestor(edges: DataFrame, seeds: DataFrame, targets: DataFrame,
-                     max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+        refuse_cycles(rows)
+        out.append(rows.select(*columns))
+        parents = rows.where(F.col("parentobjid") != 0).select("region", F.col("parentobjid").alias("objectid"), "_path")
+        rows = (parents.join(edges, KEYS).withColumns({"depth": F.lit(depth).cast("bigint"), "_path": F.array_append("_path", F.col("objectid"))})
+                .select(*columns, "_path"))
+    return reduce(DataFrame.unionByName, out)
+
+
+def refuse_cycles(rows: DataFrame) -> None:
+    """Raise CycleError if a `_path` of object ids names one twice."""
+    again = rows.where(F.size(F.array_distinct("_path")) < F.size("_path")).select("region", F.element_at("_path", -1)).first()
+    if again:
+        raise CycleError(f"object {again[1]} of region {again[0]} is its own ancestor")
+
+
+def nearest_ancestor(edges: DataFrame, seeds: DataFrame, targets: DataFrame) -> DataFrame:
     """For each seed, its closest ancestors in `targets`: `(region, objectid, ancestor_objectid, depth)`.
 
     `seeds` and `targets` hold `(region, objectid)`; `edges` are the edges a walk may
@@ -191,12 +206,12 @@ def nearest_ancestor(edges: DataFrame, seeds: DataFrame, targets: DataFrame,
     e = cut_lineage(edges.where(F.col("parentobjid") != 0).select(*KEYS, "parentobjid"), KEYS)
     hits = targets.select(*KEYS).distinct().withColumn("_target", F.lit(True))
     frontier = seeds.select("region", F.col("objectid").alias("_seed"), "objectid").distinct()
-    found = []
-    for depth in range(1, max_depth + 2):
-        if depth > max_depth:
-            raise CycleError(f"nearest-ancestor walk passed depth {max_depth}; the edges contain a cycle")
+    found, passed = [], []
+    for depth in count(1):
         step = (frontier.join(e, KEYS).select("region", "_seed", F.col("parentobjid").alias("objectid"))
                 .distinct().join(hits, KEYS, "left"))
+        if depth > PLAIN_ROUNDS:
+            step = step.join(reduce(DataFrame.unionByName, passed), ["region", "_seed", "objectid"], "left_anti")
         rows = write_round(step, "nearest")
         if rows.isEmpty():
             break
@@ -204,6 +219,7 @@ def nearest_ancestor(edges: DataFrame, seeds: DataFrame, targets: DataFrame,
             "region", F.col("_seed").alias("objectid"), F.col("objectid").alias("ancestor_objectid"),
             F.lit(depth).cast("bigint").alias("depth")))
         frontier = rows.where(F.col("_target").isNull()).select("region", "_seed", "objectid")
+        passed.append(frontier)
     if not found:
         schema = "region bigint, objectid bigint, ancestor_objectid bigint, depth bigint"
         return seeds.sparkSession.createDataFrame([], schema)

@@ -303,7 +303,8 @@ def refresh_regions(spark: SparkSession, fresh: DataFrame, table_path: str, regi
     (staged.sortWithinPartitions("region").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("region").parquet(table_path))
     present = {r.region for r in staged.select("region").distinct().collect()}
-    empty = [r for r in regions if r not in present]
+    stored = {r.region for r in spark.read.schema(fresh.schema).parquet(table_path).select("region").distinct().collect()}
+    empty = [r for r in regions if r in stored - present]
     if empty:
         suffix = uuid.uuid4().hex[:12]
         table, no_rows = f"adreg_refresh_{suffix}", f"adreg_refresh_empty_{suffix}"

@@ -155,7 +155,7 @@ def typed_row(a: Column, spec: EntitySpec) -> tuple[Column, Column]:
 
 def record_element(line: Column, tags) -> Column:
     """Record element name of a line that is one whole record (`<TAG ... />`), else null."""
-    pattern = "^<(" + "|".join(tags) + r")(\s.*)?/>\s*$"
+    pattern = "(?s)^<(" + "|".join(tags) + r")(\s.*)?/>\z"
     return F.when(line.rlike(pattern), F.regexp_extract(line, pattern, 1))
 
 

@@ -29,7 +29,10 @@ LOOKUP_KEYS = {
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
                 mode: str = "overwrite", sort_within: Sequence[str] | None = None) -> None:
-    """Write `df` as Parquet; with `partition_by`, one folder per value."""
+    """Write `df` as Parquet; with `partition_by`, one folder per value.
+
+    "overwrite" replaces the whole table, whatever the session's partition overwrite mode.
+    """
     out = df
     if partition_by:
         # Cluster rows of one partition value together without shuffling on it alone:
@@ -39,7 +42,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
         out = out.sortWithinPartitions(*cluster)
     elif sort_within:
         out = out.sortWithinPartitions(*sort_within)
-    writer = out.write.mode(mode)
+    writer = out.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -8,8 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from adreg.operators.hierarchy import (KEYS, CycleError, active_edges, cut_lineage, nearest_ancestor, propagate_min_up,
-                                       walkable_nodes)
+from adreg.operators.hierarchy import (KEYS, CycleError, active_edges, cut_lineage, nearest_ancestor)
 from adreg.plans import directory as DIR
 from adreg.plans import paths as P
 from adreg.plans import settlement as S
@@ -67,12 +66,14 @@ def test_two_active_versions_reported(spark):
     assert [r.objectid for r in S.multiple_result_rows(result).collect()] == [30]
 
 
-def test_cycle_raises(spark):
+def test_cycle_keeps_the_roll_up_right(spark):
+    """Region 1's top object hangs below settlement 30: all on the cycle get the smallest postcode of all."""
     active = {1: [(c, 30 if (c, p) == (10, 0) else p) for c, p in ACTIVE_EDGES[1]], 2: ACTIVE_EDGES[2]}
     reg = Register(spark, adm=(active, INACTIVE_EDGES))
-    with pytest.raises(CycleError):
-        propagate_min_up(S.house_postcodes(reg.houses_params), active_edges(reg.adm_hierarchy),
-                         walkable_nodes(reg.adm_hierarchy, reg.addressobjects), max_depth=8)
+    got = {(r.region, r.objectid): r.zip_code for r in _rollup(reg).collect()}
+    assert got == {(1, 10): "100900", (1, 20): "100900", (1, 30): "100900", (1, 32): "102000", (2, 10): "020000"}
+    with pytest.raises(CycleError, match="is its own ancestor"):
+        P.ancestor_chain(reg.adm_hierarchy, reg.addressobjects, 1, 100)
 
 
 def test_ancestor_chain_multiplies_versions(reg):
@@ -165,12 +166,11 @@ def test_street_directory_by_settlement(spark):
     }
 
 
-def test_nearest_ancestor_cycle_raises(spark):
+def test_nearest_ancestor_on_a_cycle(spark):
     edges = spark.createDataFrame([(1, 1, 2), (1, 2, 3), (1, 3, 2)], "region bigint, objectid bigint, parentobjid bigint")
     seeds = spark.createDataFrame([(1, 1)], "region bigint, objectid bigint")
     targets = spark.createDataFrame([(1, 9)], "region bigint, objectid bigint")
-    with pytest.raises(CycleError):
-        nearest_ancestor(edges, seeds, targets, max_depth=4)
+    assert nearest_ancestor(edges, seeds, targets).count() == 0
     found = nearest_ancestor(edges, seeds, spark.createDataFrame([(1, 3)], "region bigint, objectid bigint"))
     assert [tuple(r) for r in found.collect()] == [(1, 1, 3, 2)]
 

@@ -7,7 +7,7 @@ import io
 
 from adreg.plans import directory, settlement
 from adreg.sources.register import Register
-from conftest import sf_dir
+from comparison import sf_dir
 
 
 def _plan(df) -> str:
