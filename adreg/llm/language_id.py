@@ -28,7 +28,7 @@ from adreg.llm.text import Block, blocks, mix, prefix_sums, span_hashes
 MAX_WORD = 24
 MAX_PIECE = 8
 UNKNOWN = "und"
-_BLOCK = 2_000_000
+_BLOCK = 1_000_000
 _WORD_START = 0x2581  # the vocabulary's mark for a piece at the start of a word
 
 

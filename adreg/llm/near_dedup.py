@@ -27,7 +27,7 @@ from adreg.llm.text import Block, blocks, mix, prefix_sums, span_hashes, text_or
 
 ROWS = 4
 BANDS = 32  # 64 hash functions; two documents of similarity 0.8 share no band with probability 5e-8
-_PAIR_BLOCK = 1_000_000
+_PAIR_BLOCK = 500_000
 
 
 def shingles(block: Block, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from adreg.llm.tables import stored
 from adreg.llm.text import Block, blocks, mix
 
-CHUNK = 600_000  # windows that a task sorts at once, and about as many as a bucket gets
+CHUNK = 400_000  # windows that a task sorts at once, and about as many as a bucket gets
 _KEY_BITS = np.uint64(40)  # besides the bucket's
 _TEXT = "_doc long, _copy long"
 
