@@ -78,13 +78,6 @@ def canonical_guid(col: Column) -> Column:
     return F.when(lowered.rlike(GUID_PATTERN), lowered)
 
 
-def to_uuid(col: Column) -> Column:
-    """Canonical GUID like a database uuid cast: null stays null, anything malformed stops the job."""
-    canon = canonical_guid(col)
-    return F.when(col.isNotNull() & canon.isNull(),
-                  F.raise_error(F.concat(F.lit("malformed GUID: "), col)).cast("string")).otherwise(canon)
-
-
 def is_canonical_guid(col: Column) -> Column:
     """True only for a value already in canonical form; null counts as not canonical."""
     return F.coalesce(col.rlike(GUID_PATTERN), F.lit(False))

@@ -22,12 +22,14 @@ from adreg.functions.expressions import house_label, tidy_separators, valid_at
 from adreg.operators.hierarchy import active_edges, nearest_ancestor
 from adreg.operators.lists import ordered_list
 from adreg.operators.lookup import decode, scalar_lookup
-from adreg.operators.versions import active_only
+from adreg.operators.versions import active_only, latest_version
 from adreg.sources.register import Register
-from adreg.sources.sinks import read_back, write_table
+from adreg.sources.sinks import read_back, replace_regions, write_table
 from adreg.session import work_dir
 
 AS_OF = dt.date(2024, 10, 30)
+# Earlier date that lists of renamed streets compare with.
+RENAMED_SINCE = dt.date(2018, 1, 1)
 POSTCODE = 5
 DIRECTORY_COLUMNS = [f.name for f in schemas.HOUSE_DIRECTORY.fields]
 # Object levels of cities and settlements, and of streets.
@@ -67,24 +69,25 @@ def house_directory(houses: DataFrame, house_params: DataFrame, mun: DataFrame,
     parent = s.select("region", F.col("objectid").alias("parentobjid"), "typename", "name", "level")
     if not keep_duplicates:
         # Repeats collapse map-side before joining: many copies of one house, attribute
-        # or edge row would otherwise all meet in one join task and multiply there. The
-        # final distinct makes the result the same either way.
+        # or edge row would otherwise all meet in one join task and multiply there.
         h, p, child, parent = h.distinct(), p.distinct(), child.distinct(), parent.distinct()
-        parent = parent.join(parent_edge, ["region", "parentobjid"], "left_semi")
-    else:
-        parent = parent.join(parent_edge, ["region", "parentobjid"])
+    parent = parent.join(parent_edge, ["region", "parentobjid"], "inner" if keep_duplicates else "left_semi")
 
-    # Joins on (region, objectid) first, then one re-key to the parent.
-    rows = (h.join(p, ["region", "objectid"]).join(child, ["region", "objectid"])
-            .join(parent, ["region", "parentobjid"]))
+    rows = h.join(p, ["region", "objectid"]).join(child, ["region", "objectid"])
     rows = decode(rows, housetypes, "housetype", "_housetype", dedupe=not keep_duplicates)
     rows = decode(rows, addhousetypes, "addtype1", "_addtype1", dedupe=not keep_duplicates)
     rows = decode(rows, addhousetypes, "addtype2", "_addtype2", dedupe=not keep_duplicates)
-    out = rows.select(
-        "region", F.col("objectid").alias("h_objectid"), F.col("parentobjid").alias("addr_objectid"), "level",
-        "zip_code", "typename", "name", F.col("_housetype").alias("housetype"), "housenum",
-        F.col("_addtype1").alias("addtype1"), "addnum1", F.col("_addtype2").alias("addtype2"), "addnum2")
-    return out if keep_duplicates else out.distinct()
+    rows = rows.select(
+        "region", F.col("objectid").alias("h_objectid"), "parentobjid", "zip_code",
+        F.col("_housetype").alias("housetype"), "housenum", F.col("_addtype1").alias("addtype1"), "addnum1",
+        F.col("_addtype2").alias("addtype2"), "addnum2")
+    # Distinct houses and distinct parents give distinct pairs, so nothing is grouped after
+    # the join. Parents are dealt anew for it alone: adaptive execution splits a parent
+    # with millions of houses only if neither side keeps an earlier partitioning.
+    if not keep_duplicates:
+        rows = rows.distinct()
+    return (rows.join(parent.hint("rebalance"), ["region", "parentobjid"])
+            .withColumnRenamed("parentobjid", "addr_objectid").select(*DIRECTORY_COLUMNS))
 
 
 def normalize_city_index(cities: DataFrame) -> DataFrame:
@@ -188,6 +191,28 @@ def street_directory_by_settlement(directory: DataFrame, mun: DataFrame, objects
                     F.when(F.size("_zips") > 0, F.array_join("_zips", ", ")).alias("postcodes"), "houses"))
 
 
+def street_renames(objects: DataFrame, directory: DataFrame, before=RENAMED_SINCE, after=AS_OF) -> DataFrame:
+    """Streets whose name or type differs between two dates, with the postcodes of their houses.
+
+    On each date the version valid then counts, whatever its activity flag; of several
+    the latest startdate, then the highest id. A street without a version on one of the
+    dates gives no row. `postcodes` are the distinct non-empty ones, sorted.
+    """
+    streets = objects.where(F.col("level") == STREET_LEVEL)
+
+    def named(date, suffix: str) -> DataFrame:
+        rows = latest_version(streets.where(valid_at(date)), ["region", "objectid"], ["typename", "name"])
+        return rows.withColumnsRenamed({c: f"{c}_{suffix}" for c in ("typename", "name")})
+
+    same = (F.col("typename_before").eqNullSafe(F.col("typename_after"))
+            & F.col("name_before").eqNullSafe(F.col("name_after")))
+    renamed = named(before, "before").join(named(after, "after"), ["region", "objectid"]).where(~same)
+    postcodes = (directory.where(F.col("zip_code") != "").groupBy("region", F.col("addr_objectid").alias("objectid"))
+                 .agg(F.array_sort(F.collect_set("zip_code")).alias("postcodes")))
+    return (renamed.join(postcodes, ["region", "objectid"], "left")
+            .withColumn("postcodes", F.coalesce("postcodes", F.array().cast("array<string>"))))
+
+
 # Jobs over a register folder -------------------------------------------------------------
 
 def _directory(reg: Register, as_of=AS_OF, regions=None, keep_duplicates=False, house_objectid=None):
@@ -195,8 +220,17 @@ def _directory(reg: Register, as_of=AS_OF, regions=None, keep_duplicates=False,
                            reg.housetypes, reg.addhousetypes, as_of, regions, keep_duplicates, house_objectid)
 
 
-def house_directory_job(spark: SparkSession, root: str, as_of=AS_OF, regions=None) -> DataFrame:
-    return _directory(Register(spark, root), as_of, regions)
+def _stored(spark: SparkSession, df: DataFrame, path: str, sort_within: Sequence[str] | None = None) -> DataFrame:
+    """Write a directory table by region and read it back."""
+    write_table(df, path, partition_by=["region"], sort_within=sort_within)
+    return read_back(spark, path, df.schema)
+
+
+def house_directory_job(spark: SparkSession, root: str, as_of=AS_OF, regions=None, out: str | None = None) -> DataFrame:
+    """Write the house directory, which the list jobs read, and return it."""
+    out = out or work_dir(spark, "house_directory")
+    return _stored(spark, _directory(Register(spark, root), as_of, regions), f"{out}/house_directory",
+                   ["zip_code", "addr_objectid", "housenum"])
 
 
 def house_directory_all_job(spark: SparkSession, root: str, as_of=AS_OF, regions=None) -> DataFrame:
@@ -204,7 +238,10 @@ def house_directory_all_job(spark: SparkSession, root: str, as_of=AS_OF, regions
 
 
 def house_address_job(spark: SparkSession, root: str, objectid: int = 10050000000, as_of=AS_OF) -> DataFrame:
-    return _directory(Register(spark, root), as_of, house_objectid=objectid)
+    """Directory rows of one house; only the regions that hold it are read."""
+    reg = Register(spark, root)
+    held = reg.houses.where(F.col("objectid") == objectid).select("region").distinct()
+    return _directory(reg, as_of, [r.region for r in held.collect()], house_objectid=objectid)
 
 
 def normalize_city_index_job(spark: SparkSession, root: str) -> DataFrame:
@@ -216,25 +253,33 @@ def attach_city_job(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     return attach_city(_directory(reg, as_of), normalize_city_index(reg.city_indexes))
 
 
-def street_postcodes_job(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    reg = Register(spark, root)
-    return street_postcodes(_directory(reg, as_of), normalize_city_index(reg.city_indexes))
+def street_postcodes_job(spark: SparkSession, root: str, as_of=AS_OF, out: str | None = None) -> DataFrame:
+    """Write the house directory and, from it, the street and postcode pairs."""
+    out = out or work_dir(spark, "street_postcodes")
+    cities = normalize_city_index(Register(spark, root).city_indexes)
+    directory = house_directory_job(spark, root, as_of, out=out)
+    return _stored(spark, street_postcodes(directory, cities), f"{out}/street_postcodes")
 
 
-def streets_by_postcode_job(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    reg = Register(spark, root)
-    cities = normalize_city_index(reg.city_indexes)
-    return streets_by_postcode(street_postcodes(_directory(reg, as_of), cities), cities)
+def streets_by_postcode_job(spark: SparkSession, root: str, as_of=AS_OF, out: str | None = None) -> DataFrame:
+    """Write the street and postcode pairs and, from them, the streets of each postcode."""
+    out = out or work_dir(spark, "streets_by_postcode")
+    cities = normalize_city_index(Register(spark, root).city_indexes)
+    streets = street_postcodes_job(spark, root, as_of, out)
+    return _stored(spark, streets_by_postcode(streets, cities), f"{out}/streets_by_postcode")
 
 
 def houses_by_street_raw_job(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    reg = Register(spark, root)
-    return houses_by_street_raw(_directory(reg, as_of), normalize_city_index(reg.city_indexes))
+    cities = normalize_city_index(Register(spark, root).city_indexes)
+    return houses_by_street_raw(house_directory_job(spark, root, as_of), cities)
 
 
-def houses_by_street_job(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    reg = Register(spark, root)
-    return houses_by_street(_directory(reg, as_of), normalize_city_index(reg.city_indexes))
+def houses_by_street_job(spark: SparkSession, root: str, as_of=AS_OF, out: str | None = None) -> DataFrame:
+    """Write the house directory and, from it, the published house lists."""
+    out = out or work_dir(spark, "houses_by_street")
+    cities = normalize_city_index(Register(spark, root).city_indexes)
+    directory = house_directory_job(spark, root, as_of, out=out)
+    return _stored(spark, houses_by_street(directory, cities), f"{out}/houses_by_street")
 
 
 PUBLISHED = ["house_directory", "street_postcodes", "streets_by_postcode", "houses_by_street"]
@@ -300,8 +345,7 @@ def refresh_regions(spark: SparkSession, fresh: DataFrame, table_path: str, regi
     fresh = fresh.where(F.col("region").isin(regions))
     write_table(fresh, staging, partition_by=["region"])
     staged = spark.read.schema(fresh.schema).parquet(staging)
-    (staged.sortWithinPartitions("region").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("region").parquet(table_path))
+    replace_regions(staged, table_path)
     present = {r.region for r in staged.select("region").distinct().collect()}
     stored = {r.region for r in spark.read.schema(fresh.schema).parquet(table_path).select("region").distinct().collect()}
     empty = [r for r in regions if r in stored - present]
@@ -335,3 +379,7 @@ def regional_refresh_job(spark: SparkSession, root: str, first_as_of=dt.date(202
 def street_directory_by_settlement_job(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     reg = Register(spark, root)
     return street_directory_by_settlement(_directory(reg, as_of), reg.mun_hierarchy, reg.addressobjects)
+
+
+def street_renames_job(spark: SparkSession, root: str, before=RENAMED_SINCE, after=AS_OF) -> DataFrame:
+    return street_renames(Register(spark, root).addressobjects, house_directory_job(spark, root, after), before, after)

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from adreg import schemas
 from adreg.functions.expressions import canonical_guid, valid_at
-from adreg.operators.hierarchy import active_edges, propagate_min_up, walkable_nodes
+from adreg.operators.hierarchy import active_edges, ancestor_pairs, propagate_min_up, walkable_nodes
+from adreg.operators.lookup import update_from
+from adreg.operators.quality import check_unique, duplicate_groups
 from adreg.operators.versions import active_only, latest_version, snapshot, typed_values_wide
 from adreg.sources.register import Register
 from adreg.sources.sinks import read_back, write_table
@@ -35,6 +37,8 @@ KLADR = 10
 
 ROLLUP_COLUMNS = ["region", "zip_code", "typename", "name", "level", "objectid"]
 RESULT_KEY = ["region", "objectid", "typename", "name", "level"]
+# One row per house, and one per object, is what readers of the published tables expect.
+PUBLISHED_KEY = ["region", "objectid"]
 
 
 def house_postcodes(house_params: DataFrame, as_of=AS_OF, strict: bool = False) -> DataFrame:
@@ -104,8 +108,7 @@ def locality_postcodes(postcodes: DataFrame, adm: DataFrame, objects: DataFrame)
 
 def multiple_result_rows(result: DataFrame) -> DataFrame:
     """Objects holding more than one result row, e.g. two active versions with different names."""
-    return (result.groupBy("region", "objectid").agg(F.count(F.lit(1)).alias("rows"))
-            .where(F.col("rows") > 1))
+    return duplicate_groups(result, PUBLISHED_KEY)
 
 
 def object_guids(objects: DataFrame) -> DataFrame:
@@ -208,13 +211,42 @@ def settlements_without_postcode(result: DataFrame, adm: DataFrame, objects: Dat
     return candidates.join(with_code, ["region", "objectid"], "left_anti")
 
 
+def settlement_house_counts(houses: DataFrame, postcodes: DataFrame, adm: DataFrame, objects: DataFrame) -> DataFrame:
+    """Current houses below each object of levels 1 to 6, with and without a postcode.
+
+    A house counts once for every object that `settlement_postcodes` would reach from it.
+    Houses with the same direct parents reach the same objects, so they are counted
+    together before the tree comes in; the closure covers address objects alone.
+    """
+    keys = ["region", "objectid"]
+    nodes = walkable_nodes(adm, objects)
+    parents = nodes.withColumnRenamed("objectid", "parentobjid")
+    edges = active_edges(adm).join(parents, ["region", "parentobjid"], "left_semi")
+
+    filled = postcodes.where(F.col("value") != "").select(*keys, F.lit(1).alias("_filled"))
+    groups = (edges.join(active_only(houses).select(*keys).distinct(), keys, "left_semi")
+              .groupBy(*keys).agg(F.array_sort(F.collect_set("parentobjid")).alias("parents"))
+              .join(filled, keys, "left").groupBy("region", "parents")
+              .agg(F.count(F.lit(1)).alias("houses"), F.count("_filled").alias("with_postcode")))
+
+    above = ancestor_pairs(edges.join(nodes, keys, "left_semi")).drop("depth")
+    above = above.unionByName(nodes.withColumn("ancestor_objectid", F.col("objectid"))).withColumnRenamed("objectid", "_parent")
+    counts = (groups.withColumn("_parent", F.explode("parents")).join(above, ["region", "_parent"])
+              .drop("_parent").distinct().groupBy("region", F.col("ancestor_objectid").alias("objectid"))
+              .agg(F.sum("houses").alias("houses"), F.sum("with_postcode").alias("with_postcode")))
+    named = latest_version(active_only(objects).where(F.col("level").between(1, 6)), keys, ["typename", "name", "level"])
+    return named.join(counts, keys).withColumn("without_postcode", F.col("houses") - F.col("with_postcode"))
+
+
 # Jobs over a register folder -------------------------------------------------------------
 
 def _house_postcodes_table(spark: SparkSession, reg: Register, out: str, as_of) -> DataFrame:
     write_table(house_postcodes(reg.houses_params, as_of), f"{out}/house_postcodes",
                 sort_within=["region", "objectid"])
     write_table(postcode_conflicts(reg.houses_params, as_of), f"{out}/report_postcode_conflicts")
-    return read_back(spark, f"{out}/house_postcodes", schemas.HOUSE_POSTCODES)
+    postcodes = read_back(spark, f"{out}/house_postcodes", schemas.HOUSE_POSTCODES)
+    check_unique(postcodes, PUBLISHED_KEY)
+    return postcodes
 
 
 def house_postcodes_job(spark: SparkSession, root: str, as_of=AS_OF, out: str | None = None) -> DataFrame:
@@ -227,9 +259,15 @@ def postcode_conflicts_job(spark: SparkSession, root: str, as_of=AS_OF) -> DataF
     return postcode_conflicts(Register(spark, root).houses_params, as_of)
 
 
-def settlement_postcodes_job(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+def settlement_postcodes_job(spark: SparkSession, root: str, as_of=AS_OF, out: str | None = None) -> DataFrame:
+    """Write the roll-up and, as report_multiple_rows, the objects with more than one row; return the roll-up."""
     reg = Register(spark, root)
-    return settlement_postcodes(house_postcodes(reg.houses_params, as_of), reg.adm_hierarchy, reg.addressobjects)
+    out = out or work_dir(spark, "settlement_postcodes")
+    rolled = settlement_postcodes(house_postcodes(reg.houses_params, as_of), reg.adm_hierarchy, reg.addressobjects)
+    write_table(rolled, f"{out}/settlement_postcodes")
+    result = read_back(spark, f"{out}/settlement_postcodes", rolled.schema)
+    write_table(multiple_result_rows(result), f"{out}/report_multiple_rows")
+    return result
 
 
 def locality_postcodes_job(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
@@ -237,9 +275,19 @@ def locality_postcodes_job(spark: SparkSession, root: str, as_of=AS_OF) -> DataF
     return locality_postcodes(house_postcodes(reg.houses_params, as_of), reg.adm_hierarchy, reg.addressobjects)
 
 
-def attach_guid_job(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    reg = Register(spark, root)
-    return attach_guid(settlement_postcodes_job(spark, root, as_of), reg.addressobjects)
+def _report_malformed_guids(objects: DataFrame, result: DataFrame, out: str) -> None:
+    reached = result.select("region", "objectid")
+    write_table(malformed_guids(objects).join(reached, ["region", "objectid"], "left_semi"),
+                f"{out}/report_malformed_guids")
+
+
+def attach_guid_job(spark: SparkSession, root: str, as_of=AS_OF, out: str | None = None) -> DataFrame:
+    """The roll-up with GUIDs; malformed ones of its objects are written to report_malformed_guids."""
+    objects = Register(spark, root).addressobjects
+    out = out or work_dir(spark, "attach_guid")
+    result = settlement_postcodes_job(spark, root, as_of, out)
+    _report_malformed_guids(objects, result, out)
+    return attach_guid(result, objects)
 
 
 def _attach_code_job(spark, root, typeid, column, as_of):
@@ -280,12 +328,53 @@ def settlement_register_job(spark: SparkSession, root: str, as_of=AS_OF, out: st
                 sort_within=["region", "objectid"])
     published = read_back(spark, f"{out}/settlement_register", schemas.SETTLEMENT_REGISTER)
     write_table(multiple_result_rows(published), f"{out}/report_multiple_rows")
-    reached = published.select("region", "objectid")
-    write_table(malformed_guids(reg.addressobjects).join(reached, ["region", "objectid"], "left_semi"),
-                f"{out}/report_malformed_guids")
+    _report_malformed_guids(reg.addressobjects, published, out)
     return published
 
 
+def refresh_codes(stored: DataFrame, objects: DataFrame, params: DataFrame, as_of=AS_OF) -> DataFrame:
+    """Bring the classifier codes of a published register to `as_of`.
+
+    A code changes where the object is current and has a value of that type valid on
+    `as_of`, even a null one; every other code, column and row stays as stored. `stored`
+    is shuffled once for all three updates, which share their keys.
+    """
+    for typeid, column in ((OKATO, "okato"), (OKTMO, "oktmo"), (KLADR, "kladr")):
+        codes = object_codes_wide(objects, params, as_of, {typeid: column})
+        stored = update_from(stored, codes, ["region", "objectid"], [column])
+    return stored
+
+
+def refresh_settlement_codes_job(spark: SparkSession, root: str, first_as_of=dt.date(2018, 1, 1), as_of=AS_OF,
+                                 out: str | None = None) -> DataFrame:
+    """Publish the register for `first_as_of`, then update the codes of the stored table to `as_of`."""
+    reg = Register(spark, root)
+    out = out or work_dir(spark, "refresh_settlement_codes")
+    stored = settlement_register_job(spark, root, first_as_of, out)
+    write_table(refresh_codes(stored, reg.addressobjects, reg.addr_obj_params, as_of), f"{out}/refreshed")
+    refreshed = read_back(spark, f"{out}/refreshed", schemas.SETTLEMENT_REGISTER)
+    write_table(refreshed, f"{out}/settlement_register", sort_within=["region", "objectid"])
+    return read_back(spark, f"{out}/settlement_register", schemas.SETTLEMENT_REGISTER)
+
+
+def published_key_check_job(spark: SparkSession, root: str, as_of=AS_OF, out: str | None = None) -> DataFrame:
+    """Rows, keys and repeated keys of both postcode tables, which readers expect to be unique by object.
+
+    The rows behind every repeated key are written to `<out>/repeated_<table>`.
+    """
+    out = out or work_dir(spark, "published_key_check")
+    counts = []
+    for name, table in (("house_postcodes", house_postcodes_job(spark, root, as_of, out)),
+                        ("settlement_postcodes", settlement_postcodes_job(spark, root, as_of, out))):
+        write_table(table.join(duplicate_groups(table, PUBLISHED_KEY), PUBLISHED_KEY, "left_semi"),
+                    f"{out}/repeated_{name}")
+        by_key = table.groupBy(*PUBLISHED_KEY).agg(F.count(F.lit(1)).alias("_n"))
+        counts.append(by_key.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("n_rows"), F.count(F.lit(1)).alias("n_keys"),
+                                 F.count(F.when(F.col("_n") > 1, 1)).alias("repeated_keys"))
+                      .select(F.lit(name).alias("table_name"), "n_rows", "n_keys", "repeated_keys"))
+    return counts[0].unionByName(counts[1])
+
+
 def settlements_without_postcode_job(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     reg = Register(spark, root)
     return settlements_without_postcode(settlement_postcodes_job(spark, root, as_of), reg.adm_hierarchy,
@@ -296,3 +385,9 @@ def settlements_without_postcode_job(spark: SparkSession, root: str, as_of=AS_OF
 def settlement_postcode_changes_job(spark: SparkSession, root: str, before=BEFORE, after=AS_OF) -> DataFrame:
     reg = Register(spark, root)
     return settlement_postcode_changes(reg.houses_params, reg.adm_hierarchy, reg.addressobjects, before, after)
+
+
+def settlement_house_counts_job(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    reg = Register(spark, root)
+    return settlement_house_counts(reg.houses, house_postcodes(reg.houses_params, as_of), reg.adm_hierarchy,
+                                   reg.addressobjects)

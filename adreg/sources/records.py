@@ -23,7 +23,7 @@ from adreg import schemas
 from adreg.functions.expressions import xml_unescape
 
 BOM = "﻿"
-ATTRIBUTE = r'([A-Za-z_][A-Za-z0-9_.:-]*)="([^"]*)"'
+ATTRIBUTE = r"""([A-Za-z_][A-Za-z0-9_.:-]*)\s*=\s*("[^"]*"|'[^']*')"""
 INTEGER = r"^-?[0-9]+$"
 DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -97,12 +97,17 @@ def strip_bom(col: Column) -> Column:
     return F.when(col.startswith(BOM), F.substring(col, 2, 1 << 30)).otherwise(col)
 
 
+def unquoted(value: Column) -> Column:
+    """An attribute value without the quotes, single or double, around it."""
+    return value.substr(F.lit(2), F.length(value) - 2)
+
+
 def attributes(body: Column) -> Column:
     """`array<struct<n, v>>` of the attributes of one record, in written order, values unescaped."""
     names = F.regexp_extract_all(body, F.lit(ATTRIBUTE), 1)
     values = F.regexp_extract_all(body, F.lit(ATTRIBUTE), 2)
     return F.transform(F.arrays_zip(names.alias("n"), values.alias("v")),
-                       lambda a: F.struct(a["n"].alias("n"), xml_unescape(a["v"]).alias("v")))
+                       lambda a: F.struct(a["n"].alias("n"), xml_unescape(unquoted(a["v"])).alias("v")))
 
 
 def _converts(value: Column, data_type: T.DataType) -> Column:

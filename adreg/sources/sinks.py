@@ -48,11 +48,6 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     writer.parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Route rows to one folder per region (append or replace whole table)."""
-    write_table(df, path, partition_by=["region"], mode=mode)
-
-
 def write_clustered(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Partition by region and sort inside each region by `keys`, for key lookups.
 

@@ -3,13 +3,13 @@
 Lines of a file may arrive in any order and over many micro-batches. Each batch is
 parsed and staged under folders keyed by its epoch id, which Structured Streaming
 replays with the same id after a failure, so a restart overwrites rather than
-repeats. Per file, the stream keeps only a progress row per batch (lines seen and
-the line number of the closing root tag); a file is complete once it has seen as
-many lines as that closing line number. When a file completes, its staged records
+repeats. Per file and batch, the stream keeps only bitmaps of the line numbers seen and
+the line number of the closing root tag; a file is complete once every line up to that
+one was seen, however often. When a file completes, its staged records
 are emitted. Records of files that never complete are never emitted; rejects go to
 a quarantine folder.
 
-State is therefore the staged records plus a few bytes per file and batch, not
+State is therefore the staged records plus 4 KB per batch and 32,768 lines, not
 whole files held in executor memory. Staged records sit in folders by a hash bucket of
 their file, so emitting a file reads only its bucket.
 """
@@ -36,7 +36,7 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-PROGRESS = "path string, lines bigint, closing_line bigint, epoch bigint"
+PROGRESS = "path string, part bigint, seen binary, closing_line bigint, epoch bigint"
 RECORD_COLUMNS = [f.name for f in schemas.HOUSES_PARAMS.fields]
 
 
@@ -62,22 +62,28 @@ def process_batch(out: str):
         spark = batch.sparkSession
         epoch = int(epoch_id)
         lines = batch.where(D.entity_of(F.col("path")) == ENTITY)
-        recs = D.typed_records(lines)
+        # Records and rejects come from one parse.
+        recs = D.typed_records(lines).persist()
         (recs.where(F.col("_ok"))
          .select("path", "line", "region", *[F.col(f"_{TABLE}.{c}").alias(c) for c in RECORD_COLUMNS if c != "region"])
          .select("path", "line", *RECORD_COLUMNS, _file_key(F.col("path")).alias("file_key"))
          .write.mode("overwrite").partitionBy("file_key").parquet(f"{out}/records/epoch={epoch}"))
         (recs.where(~F.col("_ok")).select("path", "line", "region", F.col("_reason").alias("reason"), "line_text")
          .write.mode("overwrite").parquet(f"{out}/quarantine/epoch={epoch}"))
+        recs.unpersist()
         c = D.classified_lines(lines)
         closing = F.col("text").rlike(D.CLOSING_TAG) | F.col("_root_closed")
-        (c.groupBy("path").agg(F.count(F.lit(1)).alias("lines"),
-                               F.max(F.when(closing, F.col("line"))).alias("closing_line"))
+        (c.groupBy("path", F.bitmap_bucket_number("line").alias("part"))
+         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("line")).alias("seen"),
+              F.max(F.when(closing, F.col("line"))).alias("closing_line"))
          .write.mode("overwrite").parquet(f"{out}/progress/epoch={epoch}"))
 
         progress = _read(spark, f"{out}/progress", PROGRESS).where(F.col("epoch") <= epoch)
-        complete = (progress.groupBy("path").agg(F.sum("lines").alias("seen"), F.max("closing_line").alias("last"))
-                    .where(F.col("last").isNotNull() & (F.col("seen") == F.col("last"))).select("path"))
+        parts = progress.groupBy("path", "part").agg(F.bitmap_or_agg("seen").alias("seen"),
+                                                     F.max("closing_line").alias("closing_line"))
+        complete = (parts.groupBy("path").agg(F.sum(F.bitmap_count("seen")).alias("lines"),
+                                              F.max("closing_line").alias("last"))
+                    .where(F.col("lines") == F.col("last")).select("path"))
         earlier = _read(spark, f"{out}/emitted_files", "path string, epoch bigint").where(F.col("epoch") < epoch)
         fresh = complete.join(earlier.select("path"), "path", "left_anti")
         fresh.write.mode("overwrite").parquet(f"{out}/emitted_files/epoch={epoch}")
