@@ -74,11 +74,16 @@ class Windows:
         return ranked[~np.append(False, again)[: len(ranked.key)]]
 
     def copies(self) -> tuple[np.ndarray, np.ndarray]:
-        """For windows in order: whether a window of the same key comes before, and after."""
-        before, _ = self.same()
+        """For windows in order: whether a window of the same key and second hash comes before, and after."""
+        _, before = self.same()
         return before, np.append(before[1:], False)[: len(before)]
 
 
+def high_bits(hashes: np.ndarray) -> np.ndarray:
+    """The bits of a hash that are not sent as its key: as second hash they make it whole again."""
+    return hashes >> _KEY_BITS
+
+
 def _pack(values: np.ndarray) -> bytes:
     """Bytes of equal weight side by side, without those that are always zero; the shuffle compresses them well."""
     values = values.astype(np.uint64, copy=False)
@@ -113,8 +118,8 @@ def _send(windows: Windows, buckets: int, chunk: int) -> pa.RecordBatch:
     parts = [(chunk % buckets, True, shared[third])] if third.any() else []
     if parts:
         single = windows[np.argsort(windows.key)]
-        before, after = single.copies()
-        windows = Windows.joined([single[~(before | after)], shared[~third]])
+        before, _ = single.same()
+        windows = Windows.joined([single[~(before | np.append(before[1:], False))], shared[~third]])
     bucket = ((windows.key >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
     windows.key = windows.key & ((np.uint64(1) << _KEY_BITS) - np.uint64(1))
     order = np.argsort(bucket << _KEY_BITS | windows.key) if buckets < 1 << 24 else np.lexsort((windows.key, bucket))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adreg.llm.repeats import Windows, covered, exchange, identified, lists, merged, span, with_found
+from adreg.llm.repeats import Windows, covered, exchange, high_bits, identified, lists, merged, span, with_found
 from adreg.llm.tables import stored
 from adreg.llm.text import Block, blocks
 
@@ -48,7 +48,7 @@ def _repeats(words: int, block_words: int):
         near = hits_before[at + words - block_words + 1] > hits_before[at]
         at, hashes = at[near], hashes[near]
         text = block.word_text[at]
-        return text, hashes, np.zeros(len(at), dtype=np.uint64), span(at - block.first_word[text], words)
+        return text, hashes, high_bits(hashes), span(at - block.first_word[text], words)
 
     def settle(windows: Windows) -> Windows:
         """All but the first window of each hash."""

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adreg.llm.repeats import Windows, covered, exchange, identified, lists, merged, span, with_found
+from adreg.llm.repeats import Windows, covered, exchange, high_bits, identified, lists, merged, span, with_found
 from adreg.llm.tables import stored
 from adreg.llm.text import Block, blocks, mix, span_hashes
 
@@ -84,7 +84,8 @@ def _positions(length: int, keep_first: bool):
         text, starts = np.repeat(text, counts), np.repeat(values >> _COUNT, counts)
         starts = starts + np.arange(len(starts)) - np.repeat(np.cumsum(counts) - counts, counts)
         at = block.offsets[text] + starts
-        return text, span_hashes(block.byte_sums, at, at + length), np.zeros(len(at), dtype=np.uint64), span(starts, length)
+        hashes = span_hashes(block.byte_sums, at, at + length)
+        return text, hashes, high_bits(hashes), span(starts, length)
 
     def settle(windows: Windows) -> Windows:
         earlier, later = windows.copies()
