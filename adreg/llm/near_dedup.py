@@ -8,13 +8,15 @@ candidates.
 Documents with equal sets form one class and are compared once. In every group of
 classes that share a band, all are first compared with the one that shares most bands
 with others, which joins a set of variants through their common original. Those still
-apart are compared with another member for each band they share, and only what even
-then stays apart is compared pair by pair.
+apart are compared with another member for each band they share. What even then stays
+apart is compared pair by pair in small groups. In large ones, pairs come from the
+differences of each member's set from that of the first one compared: two sets can only
+be similar if they differ from it in largely the same shingles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,7 @@ from adreg.llm.text import Block, blocks, mix, prefix_sums, span_hashes, text_or
 ROWS = 4
 BANDS = 32  # 64 hash functions; two documents of similarity 0.8 share no band with probability 5e-8
 _PAIR_BLOCK = 500_000
+_SMALL_GROUP = 16
 
 
 def shingles(block: Block, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -89,38 +92,113 @@ def signatures(documents: DataFrame, width: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(sign, f"doc_id {kind}, n_shingles long, set_a long, set_b long, bands array<long>")
 
 
-def _similar(width: int, similarity: float):
-    """For two columns of texts, whether their shingle sets reach `similarity`."""
-    def judge(pairs: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+def _in_pairs(judge: Callable[..., pa.Array], kind: str):
+    """A function of two columns of texts, which gives `judge` the shingles of a block of pairs.
+
+    `judge` gets the number of pairs and, ordered by pair and hash, the pair, hash and
+    side (0 or 1) of each shingle, and whether the other side has it too.
+    """
+    def run(pairs: Iterator[tuple[pa.Array, pa.Array]], width: int) -> Iterator[pa.Array]:
         for left, right in pairs:
-            out = [np.zeros(0, dtype=bool)]
+            out = []
             step = max(1, _PAIR_BLOCK * len(left) // max(1, left.nbytes + right.nbytes))
-            for at in range(0, len(left), step):
+            for at in range(0, max(1, len(left)), step):
                 sides = [shingles(Block(x.slice(at, step)).lowered(), width) for x in (left, right)]
-                n = min(step, len(left) - at)
-                text = np.concatenate([x[0] for x in sides])
-                hashes = np.concatenate([x[1] for x in sides])
-                order = text_order(text, hashes)
-                text, hashes = text[order], hashes[order]
-                shared = np.bincount(text[1:][(text[1:] == text[:-1]) & (hashes[1:] == hashes[:-1])], minlength=n)
-                union = np.bincount(text, minlength=n) - shared
-                out.append((100 * shared >= round(100 * similarity) * union) & (union > 0))
-            yield pa.array(np.concatenate(out))
+                pair, hashes = (np.concatenate(x) for x in zip(*sides, strict=True))
+                side = np.repeat([0, 1], [len(x[0]) for x in sides])
+                order = text_order(pair, hashes)
+                pair, hashes, side = pair[order], hashes[order], side[order]
+                again = np.append(False, (pair[1:] == pair[:-1]) & (hashes[1:] == hashes[:-1]))[: len(pair)]
+                out.append(judge(min(step, len(left) - at), pair, hashes, side, again | np.append(again[1:], False)[: len(pair)]))
+            yield pa.concat_arrays(out)
 
-    return F.arrow_udf(judge, "boolean")
+    def of(width: int):
+        def texts(pairs: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            yield from run(pairs, width)
 
+        return F.arrow_udf(texts, kind)
 
-def _confirmed(documents: DataFrame, pairs: DataFrame, width: int, similarity: float) -> DataFrame:
-    """The pairs (a, b) of doc_ids whose texts reach `similarity`."""
-    pairs = stored(pairs, "pairs")
+    return of
+
+
+def _reach(n: int, pair: np.ndarray, both: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether the sets of each pair reach `similarity`."""
+    shared = np.bincount(pair[both], minlength=n) // 2
+    union = np.bincount(pair, minlength=n) - shared
+    return (100 * shared >= round(100 * similarity) * union) & (union > 0)
+
+
+def _similar(width: int, similarity: float):
+    """For two columns of texts, whether their shingle sets reach `similarity`."""
+    return _in_pairs(lambda n, pair, hashes, side, both: pa.array(_reach(n, pair, both, similarity)), "boolean")(width)
+
+
+def _differences(width: int, similarity: float):
+    """For columns of a common text and of others, shingles that similar ones of the others share.
+
+    With sets C, x and y, x and y differ in what lies in only one of their differences from
+    C. If they are similar, that is at most a share t of their joint size, so the
+    differences have at least o = (|Cx| + |Cy| - t(|x| + |y|)) / 2 shingles in common. In one
+    order of all shingles, two of these (or one, if o is 1) are among all but the last
+    o - 2 of either difference. Sets similar to C are already linked with each other, so y
+    is taken as one that is not: `few` holds enough shingles of any x to meet it in
+    `shared` places, `many` enough of y to be met, and none for other sets. Shingles that C lacks
+    come first, as few sets share them.
+    """
+    t = (1 - similarity) / (1 + similarity)
+
+    def judge(n: int, pair: np.ndarray, hashes: np.ndarray, side: np.ndarray, both: np.ndarray) -> pa.Array:
+        common, own = (np.bincount(pair[side == s], minlength=n) for s in (0, 1))
+        linked = _reach(n, pair, both, similarity)
+        pair, hashes, side = pair[~both], hashes[~both], side[~both]
+        order = np.lexsort((hashes, -side, pair))
+        pair, hashes = pair[order], hashes[order]
+        sizes = np.bincount(pair, minlength=n)
+        rank = np.arange(len(pair)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        least = np.maximum(1, np.ceil(sizes - own * (1 - similarity) / similarity - 1e-6))
+        unlike = np.maximum(least, np.ceil((sizes + t * (common - own)) / 2 - 1e-6))
+        columns = []
+        for needed in (unlike, np.where(linked, sizes + 2, least)):
+            chosen = rank < (sizes - needed + np.minimum(needed, 2))[pair]
+            bounds = np.append(0, np.cumsum(np.bincount(pair[chosen], minlength=n)))
+            columns.append(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes[chosen].view(np.int64))))
+        return pa.StructArray.from_arrays([*columns, pa.array(np.minimum(unlike, 2).astype(np.int32))], names=["few", "many", "shared"])
+
+    return _in_pairs(judge, "few array<long>, many array<long>, shared int")(width)
+
+
+def _texts_of(documents: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Stored pairs (a, b) of doc_ids with their texts as _left and _right."""
     wanted = stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "compared")
     texts = stored(documents.select("doc_id", "text").join(if_small(wanted), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("_left"))
     right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("_right"))
-    both = pairs.join(left, "a").join(right, "b")
+    return pairs.join(left, "a").join(right, "b")
+
+
+def _confirmed(documents: DataFrame, pairs: DataFrame, width: int, similarity: float) -> DataFrame:
+    """The pairs (a, b) of doc_ids whose texts reach `similarity`."""
+    both = _texts_of(documents, stored(pairs, "pairs"))
     return stored(both.where(_similar(width, similarity)("_left", "_right")).select("a", "b"), "confirmed")
 
 
+def _still_possible(documents: DataFrame, apart: DataFrame, leaders: DataFrame, width: int, similarity: float) -> DataFrame:
+    """Pairs (a, b) of different components in the same group that can be similar."""
+    def met(left: DataFrame, right: DataFrame, *on: str) -> DataFrame:
+        right = right.select(*on, F.col("id").alias("b"), F.col("component").alias("_other"), F.col("size").alias("_size"))
+        near_size = F.least("size", "_size") >= similarity * F.greatest("size", "_size") - 1e-6
+        return left.withColumnRenamed("id", "a").join(right, list(on)).where((F.col("component") != F.col("_other")) & near_size)
+
+    small = apart.where(F.col("n") <= _SMALL_GROUP)
+    large = apart.where(F.col("n") > _SMALL_GROUP).join(leaders.withColumnRenamed("a", "leader"), "band").where("id != leader")
+    large = stored(large.select(F.col("leader").alias("a"), F.col("id").alias("b"), "component", "size").distinct(), "large-groups")
+    unlike = _texts_of(documents, large).select(F.col("a").alias("leader"), F.col("b").alias("id"), "component", "size", _differences(width, similarity)("_left", "_right").alias("_own"))
+    unlike = stored(unlike, "differences")
+    few, many = (unlike.select("leader", "id", "component", "size", "_own.shared", F.explode(f"_own.{c}").alias("shingle")) for c in ("few", "many"))
+    alike = met(few, many, "leader", "shingle").groupBy("leader", "a", "b", "shared").count().where("count >= shared")
+    return _ordered(met(small, small, "band").select("a", "b").union(alike.select("a", "b")))
+
+
 def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
@@ -150,7 +228,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, similarity: float = 0.
 
     central = members.groupBy("id").agg(F.sum("n").alias("shares"))
     leader = F.max_by("id", F.struct("shares", -F.col("id"))).alias("a")
-    leaders = members.join(central, "id").groupBy("band").agg(leader)
+    leaders = stored(members.join(central, "id").groupBy("band").agg(leader), "leaders")
     pairs = members.join(leaders, "band").where("id != a").select("a", F.col("id").alias("b"))
     tested = stored(_ordered(pairs), "tested")
     links = _confirmed(documents, tested, width, similarity)
@@ -166,10 +244,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, similarity: float = 0.
         groups = components(links)
 
     apart = _apart(apart.drop("component"), groups)
-    other = apart.select("band", F.col("id").alias("b"), F.col("component").alias("_other"), F.col("size").alias("_size"))
-    near_size = F.least("size", "_size") >= similarity * F.greatest("size", "_size") - 1e-6
-    rest = apart.withColumnRenamed("id", "a").join(other, "band").where((F.col("component") != F.col("_other")) & (F.col("a") < F.col("b")) & near_size)
-    found = _confirmed(documents, rest.select("a", "b").distinct().join(tested, ["a", "b"], "left_anti"), width, similarity)
+    rest = _still_possible(documents, apart, leaders, width, similarity)
+    found = _confirmed(documents, rest.join(tested, ["a", "b"], "left_anti"), width, similarity)
     if not found.isEmpty():
         groups = components(links.union(found))
 

@@ -88,7 +88,8 @@ def test_repeated_byte_strings(documents, none, rows, keep_first):
     assert suffix_dedup.without_later_copies(none).columns == none.columns
 
 
-def test_near_duplicate_groups(documents, none, rows):
+def _linked(rows):
+    """Groups by comparing all pairs of rows."""
     sets = [(d, frozenset(zip(w, w[1:], strict=False)) if len(w) > 1 else frozenset(w)) for d, w in ((d, _words((t or "").lower())) for d, t, *_ in rows)]
     group = list(range(len(sets)))
     for i, (_, a) in enumerate(sets):
@@ -96,11 +97,27 @@ def test_near_duplicate_groups(documents, none, rows):
             if a and b and 100 * len(a & b) >= 80 * len(a | b):
                 group = [group[j] if g == group[i] else g for g in group]
     smallest = {g: min((d for (d, _), h in zip(sets, group, strict=True) if h == g and d is not None), default=None) for g in group}
-    expected = Counter((d, len(s), smallest[g] if s else d, d == (smallest[g] if s else d)) for (d, s), g in zip(sets, group, strict=True))
-    assert _result(near_dedup.near_duplicates(documents, 2)) == expected
+    return Counter((d, len(s), smallest[g] if s else d, d == (smallest[g] if s else d)) for (d, s), g in zip(sets, group, strict=True))
+
+
+def test_near_duplicate_groups(documents, none, rows):
+    assert _result(near_dedup.near_duplicates(documents, 2)) == _linked(rows)
     assert near_dedup.near_duplicates(none).count() == 0
 
 
+def test_variants_of_one_text_that_are_partly_linked(spark):
+    rng = random.Random(8)
+    texts = [[f"w{i}" for i in range(150)]]
+    for i in range(160):  # half are made from the common text, half from one of its variants
+        source = texts[0] if i % 2 else rng.choice(texts)
+        texts.append([w if rng.random() > rng.choice((0.03, 0.07, 0.1)) else f"n{rng.randint(0, 99)}" for w in source])
+    rows = [(i, " ".join(t), None, None) for i, t in enumerate(texts)]
+    rng.shuffle(rows)
+    expected = _linked(rows)
+    assert 5 < sum(n for (*_, kept), n in expected.items() if kept) < 150
+    assert _result(near_dedup.near_duplicates(spark.createDataFrame(rows, SCHEMA), 2)) == expected
+
+
 def test_benchmark_items(spark, documents, none, rows):
     items = [(1, rows[4][1]), (2, " ".join(_words(rows[7][1])[500:520])), (3, "too short"), (4, None), (5, "not in any of the texts at all")]
     grams = lambda t: {tuple(w[i : i + 5]) for w in [_words((t or "").lower())] for i in range(len(w) - 4)}
