@@ -96,7 +96,7 @@ def register_layout_job(spark: SparkSession, root: str, out: str | None = None)
 
 
 def region_partition_scan_job(spark: SparkSession, root: str, region: int = 50, out: str | None = None) -> DataFrame:
-    """Lay out house attributes by region, then read one region's partition alone."""
-    out = out or work_dir(spark, "region_partition_scan")
-    paths = register_layout(spark, Register(spark, root), out, ["houses_params"])
-    return scan_region(spark, paths["houses_params"], "houses_params", region)
+    """Lay out one region's house attributes as its partition, then read that partition alone."""
+    out = f"{out or work_dir(spark, 'region_partition_scan')}/houses_params"
+    write_clustered(Register(spark, root).houses_params.where(F.col("region") == region), out, LOOKUP_KEYS["houses_params"])
+    return scan_region(spark, out, "houses_params", region)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from adreg.functions.expressions import house_label
 from adreg.operators.lookup import decode
 from adreg.operators.versions import active_only, snapshot, typed_values_wide, value_runs
-from adreg.plans.settlement import house_postcodes
+from adreg.plans.settlement import house_postcodes, house_postcodes_two_dates
 from adreg.sources.register import Register
 
 AS_OF = dt.date(2024, 10, 30)
@@ -100,11 +100,8 @@ def house_attributes_wide(house_params: DataFrame, as_of=AS_OF) -> DataFrame:
 
 def postcode_changes_between(house_params: DataFrame, before=dt.date(2024, 1, 1), after=AS_OF) -> DataFrame:
     """Houses whose postcode differs between two dates; a missing house counts as null."""
-    b = house_postcodes(house_params, before).withColumnRenamed("value", "value_before")
-    a = house_postcodes(house_params, after).withColumnRenamed("value", "value_after")
-    return (b.join(a, ["region", "objectid"], "full")
-            .where(~F.col("value_before").eqNullSafe(F.col("value_after")))
-            .select("region", "objectid", "value_before", "value_after"))
+    both = house_postcodes_two_dates(house_params, before, after)
+    return both.where(~F.col("value_before").eqNullSafe(F.col("value_after")))
 
 
 def postcode_history(house_params: DataFrame) -> DataFrame:
