@@ -124,8 +124,8 @@ def _send(windows: Windows, buckets: int, chunk: int) -> pa.RecordBatch:
     windows.key = windows.key & ((np.uint64(1) << _KEY_BITS) - np.uint64(1))
     order = np.argsort(bucket << _KEY_BITS | windows.key) if buckets < 1 << 24 else np.lexsort((windows.key, bucket))
     windows, bucket = windows[order], bucket[order]
-    bounds = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(bucket) else np.zeros(0, dtype=int)
-    parts += [(int(bucket[a]), False, windows[a:b]) for a, b in zip(bounds, np.append(bounds[1:], len(bucket)), strict=True)]
+    bounds = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])[: len(bucket)])
+    parts += [(int(bucket[a]), False, windows[a:b]) for a, b in zip(bounds, np.append(bounds[1:], len(bucket)), strict=False)]
     return _rows(parts)
 
 

@@ -19,6 +19,9 @@ from adreg.llm.repeats import Windows, covered, exchange, high_bits, identified,
 from adreg.llm.tables import stored
 from adreg.llm.text import Block, blocks
 
+_KEPT = pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_text", pa.string())])
+_KEPT_DDL = "n_words long, n_removed long, kept_text string"
+
 
 def _anchors(block_words: int):
     def find(block: Block, _: pa.RecordBatch) -> tuple[np.ndarray, ...]:
@@ -73,11 +76,43 @@ def _kept(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             inside = np.cumsum(change[:-2], dtype=np.int8) > 0
             data = block.data.copy()
             data[block.ends[kept][gap]] = 0x20
-            offsets = np.append(0, np.cumsum(inside))[block.offsets]
-            parts.append(pa.LargeStringArray.from_buffers(block.n, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[inside])).cast(pa.string()))
-            sizes = pa.array(block.n_words), pa.array(np.bincount(block.word_text[removed], minlength=block.n))
-            parts[-1] = pa.StructArray.from_arrays([*sizes, parts[-1]], names=["n_words", "n_removed", "kept_text"])
-        yield pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_text", pa.string())]))
+            parts.append(_measured(block, removed, data, inside))
+        yield pa.concat_arrays(parts) if parts else pa.array([], _KEPT)
+
+
+def _cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Like `_kept`, but the white space between kept words stays as it is."""
+    for texts, spans in batches:
+        parts, done = [], 0
+        for block in blocks(texts):
+            removed = covered(spans.slice(done, block.n), block.first_word)
+            done += block.n
+            gone = np.flatnonzero(removed)
+            text = block.word_text
+            last = np.append(text[1:] != text[:-1], True)[: len(text)]
+            until = np.where(last, block.ends, np.append(block.starts[1:], 0)[: len(text)])
+            change = np.zeros(len(block.data) + 1, dtype=np.int8)
+            change[block.starts[gone]] += 1
+            np.subtract.at(change, until[gone], 1)
+            parts.append(_measured(block, removed, block.data, np.cumsum(change[:-1], dtype=np.int8) == 0))
+        yield pa.concat_arrays(parts) if parts else pa.array([], _KEPT)
+
+
+def _measured(block: Block, removed: np.ndarray, data: np.ndarray, inside: np.ndarray) -> pa.StructArray:
+    """Words, removed words and the bytes `inside` what is kept, for each text of a block."""
+    offsets = np.append(0, np.cumsum(inside))[block.offsets]
+    text = pa.LargeStringArray.from_buffers(block.n, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[inside])).cast(pa.string())
+    sizes = pa.array(block.n_words), pa.array(np.bincount(block.word_text[removed], minlength=block.n))
+    return pa.StructArray.from_arrays([*sizes, text], names=["n_words", "n_removed", "kept_text"])
+
+
+def _with_spans(documents: DataFrame, words: int, block_words: int) -> DataFrame:
+    """The documents as `identified`, with the merged spans of their later repeats as `found`."""
+    texts = identified(documents)
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    hits = stored(exchange(texts, *_anchors(block_words), windows=size // 5), "anchor-hits")
+    repeats = exchange(with_found(texts, hits, "inner"), *_repeats(words, block_words), windows=size // 10)
+    return with_found(texts, stored(repeats.select("_doc", "_copy", merged("found").alias("found")), "repeat-spans"))
 
 
 def remove_repeats(documents: DataFrame, words: int = 20, block_words: int | None = None) -> DataFrame:
@@ -88,14 +123,18 @@ def remove_repeats(documents: DataFrame, words: int = 20, block_words: int | Non
     document and get equal results; a null doc_id comes before all others. Null and
     empty texts have no words.
     """
-    block_words = block_words or words // 2
-    texts = identified(documents)
-    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    hits = stored(exchange(texts, *_anchors(block_words), windows=size // 5), "anchor-hits")
-    repeats = exchange(with_found(texts, hits, "inner"), *_repeats(words, block_words), windows=size // 10)
-    spans = stored(repeats.select("_doc", "_copy", merged("found").alias("found")), "repeat-spans")
-    kept = F.arrow_udf(_kept, "n_words long, n_removed long, kept_text string")("text", "found")
-    return with_found(texts, spans).select("doc_id", kept.alias("_kept")).select("doc_id", "_kept.*")
+    kept = F.arrow_udf(_kept, _KEPT_DDL)("text", "found")
+    return _with_spans(documents, words, block_words or words // 2).select("doc_id", kept.alias("_kept")).select("doc_id", "_kept.*")
+
+
+def without_later_passages(documents: DataFrame, words: int = 20) -> DataFrame:
+    """`documents` with the later copies of passages of at least `words` words cut from `text`, all else as it is.
+
+    Documents of which no word is left go, and so do those that had none.
+    """
+    cut = _with_spans(documents, words, words // 2).select("doc_id", "_rest", F.arrow_udf(_cut, _KEPT_DDL)("text", "found").alias("_kept"))
+    own = {"doc_id": F.col("doc_id"), "text": F.col("_kept.kept_text").alias("text")}
+    return cut.where("_kept.n_words > _kept.n_removed").select(*(own.get(c, F.col(f"_rest.`{c}`").alias(c)) for c in documents.columns))
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adreg.llm import decontamination, language_id, near_dedup, packing, suffix_dedup
+from adreg.llm import decontamination, language_id, near_dedup, packing, substring_dedup, suffix_dedup
 from adreg.llm.tables import stored
 
 
@@ -25,8 +25,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut later copies of long strings out of the texts."""
-    docs = suffix_dedup.without_later_copies(docs)
+    """Cut later copies of passages of more than 50 words, and of long strings of fewer words, out of the texts."""
+    docs = stored(suffix_dedup.without_later_copies(docs), "without-long-strings")
+    docs = substring_dedup.without_later_passages(docs, words=51)
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
 
 

@@ -12,6 +12,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from adreg.llm import decontamination, language_id, licences, near_dedup, packing, quality_model, quality_rules, substring_dedup, suffix_dedup, url_filter
 
 SCHEMA = "doc_id long, text string, lang string, found string"  # `found` clashes with a name used inside
@@ -88,6 +89,18 @@ def test_repeated_byte_strings(documents, none, rows, keep_first):
     assert suffix_dedup.without_later_copies(none).columns == none.columns
 
 
+def test_pipeline_cuts_passages_of_more_than_50_words(spark):
+    rng = random.Random(3)
+    prose = lambda n: " ".join(f"w{rng.randint(0, 9999)}" for _ in range(n))
+    passage, short, long_word = prose(51), prose(50), prose(90).replace(" ", "")
+    assert len(passage) < 400
+    texts = [f"{prose(70)}\n{passage} {prose(5)} {short} {long_word}", f"a  b\n{passage}\n\nc {short} d {long_word} e", passage]
+    docs = spark.createDataFrame([(i, t, "en", "x") for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: r.text for r in corpus_pipeline.repeated_strings(spark, docs, "").collect()}
+    assert got[0] == texts[0] and got.keys() == {0, 1}
+    assert got[1].startswith("a  b\nc ") and short in got[1] and long_word not in got[1]
+
+
 def _linked(rows):
     """Groups by comparing all pairs of rows."""
     sets = [(d, frozenset(zip(w, w[1:], strict=False)) if len(w) > 1 else frozenset(w)) for d, w in ((d, _words((t or "").lower())) for d, t, *_ in rows)]
