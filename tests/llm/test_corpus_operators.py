@@ -207,3 +207,36 @@ def test_licences_are_inherited(spark):
     found = licences.scan_licences(spark.createDataFrame(files, "path string, text string"))
     assert {r.path: (r.licence, r.licence_origin) for r in found.collect()} == {
         "a/LICENSE": ("MIT", "notice"), "a/b/c/x.py": ("MIT", "folder"), "a/b/y.py": ("Apache-2.0", "notice"), "other/z.py": (None, None), None: (None, None)}
+
+
+def test_licence_tags_headers_and_texts(spark):
+    bsd = "Copyright (c) 2020, Some Author\nAll rights reserved.\n" + licences.TEXTS["BSD-3-Clause"]
+    gpl = """                    GNU GENERAL PUBLIC LICENSE
+                       Version 2, June 1991
+
+ Copyright (C) 1989, 1991 Free Software Foundation, Inc.,
+ Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed.
+
+  The licenses for most software are designed to take away your freedom to share and change it. By contrast, the GNU General
+Public License is intended to guarantee your freedom. (Some other software is covered by the GNU Lesser General Public License instead.)"""
+    header = lambda n: f"""# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version {n} of the License, or
+# (at your option) any later version.\nimport os"""
+    code = "\n".join(f"value_{i} = compute(item_{i})" for i in range(400))
+    files = {
+        "a.py": ("// SPDX-License-Identifier: Apache-2.0\n" + code, "Apache-2.0"), "b.py": ("# SPDX-License-Identifier: MIT", "MIT"),
+        "c.py": ("# SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"), "d.py": ("# SPDX-License-Identifier: Zlib", None),
+        "bsd/LICENSE": (bsd, "BSD-3-Clause"), "bsd/x.py": ("code", "BSD-3-Clause"), "bsd2/LICENSE": (licences.TEXTS["BSD-2-Clause"], "BSD-2-Clause"),
+        "gpl/COPYING": (gpl, "GPL-2.0"), "gpl/x.py": ("code", "GPL-2.0"), "e.py": (header(2), "GPL-2.0"), "f.py": (header(3), "GPL-3.0"),
+        "title/LICENSE": ("BSD 3-Clause License", "BSD-3-Clause"), "mpl/LICENSE": ("Mozilla Public License Version 2.0\n====\n1.12. means the GNU General Public License, Version 2.0", "MPL-2.0"),
+        "g.md": ("We made this tool in our spare time and it is released under the MIT License, so that everybody can take part in it.", "MIT"),
+        "h.c": ("/*\n * " + licences.TEXTS["MIT"].replace("\n", "\n * ") + "*/\n" + code, "MIT"), "i.md": ("You need a driving license and a permission to enter the park.", None),
+    }
+    for name in ("GPL-2", "GPL-3", "LGPL-3", "Apache-2.0", "MPL-2.0"):  # whole texts, where the system has them
+        path = f"/usr/share/common-licenses/{name}"
+        if os.path.exists(path):
+            with open(path) as text:
+                files[f"{name}/LICENSE"] = text.read(), name if name.endswith(".0") else f"{name}.0"
+    found = licences.scan_licences(spark.createDataFrame([(p, t) for p, (t, _) in files.items()], "path string, text string"))
+    assert {r.path: r.licence for r in found.collect()} == {p: licence for p, (_, licence) in files.items()}
