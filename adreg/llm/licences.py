@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -126,9 +127,10 @@ def _closest(parts: DataFrame, wordings: list[tuple[str, str]], least: float, wh
     return dots.join(norms, key).select("path", "at", "licence", (F.col("dot") / F.col("norm")).alias("score")).where(F.col("score") >= least)
 
 
-def _places(words: DataFrame, wanted: Column) -> DataFrame:
-    """path, words, and the place `at` of each `word` that is wanted."""
-    return words.select("path", "words", F.posexplode("words").alias("at", "word")).where(wanted)
+def _places(words: DataFrame, wanted: Callable[[Column], Column]) -> DataFrame:
+    """path, words, and each place `at` of a word that is wanted."""
+    places = F.transform("words", lambda word, at: F.when(wanted(word), at))
+    return words.select("path", "words", F.explode(F.filter(places, lambda at: at.isNotNull())).alias("at"))
 
 
 def notices_of(files: DataFrame, names: dict[str, tuple[str, ...]] = NAMES, texts: dict[str, str] = TEXTS, least: float = 0.6, least_text: float = 0.8) -> DataFrame:
@@ -139,13 +141,13 @@ def notices_of(files: DataFrame, names: dict[str, tuple[str, ...]] = NAMES, text
     """
     speaking = files.where(F.col("path").isNotNull() & F.col("text").rlike(_SPEAKS)).distinct()
     words = speaking.select("path", F.filter(F.split(F.lower("text"), _BREAK), lambda w: w != "").alias("words"))
-    mentions = _places(words, F.col("word").rlike(_MENTION))
+    mentions = _places(words, lambda word: word.rlike(_MENTION))
     around = [F.slice("words", F.greatest(F.col("at") - a, F.lit(0)) + 1, F.least("at", F.lit(a)) + b + 1) for a, b in _AROUND]
     near = mentions.select("path", "at", F.posexplode(F.array(*around)).alias("part", "words"))
     raw = [_words(text) for text in texts.values()]
     openings = sorted({" ".join(own[:3]) for own in raw})
     first_words = sorted({own[0] for own in raw})
-    begun = _places(words, F.col("word").isin(first_words)).where(F.array_join(F.slice("words", F.col("at") + 1, 3), " ").isin(openings))
+    begun = _places(words, lambda word: word.isin(first_words)).where(F.array_join(F.slice("words", F.col("at") + 1, 3), " ").isin(openings))
     bodies = [F.slice("words", F.col("at") + 1, n) for n in sorted({len(own) for own in raw})]
     wholes = words.where(F.arrays_overlap("words", F.array(*map(F.lit, first_words)))).select("path", F.lit(0).alias("at"), F.lit(-1).alias("part"), "words")
     wholes = wholes.union(begun.select("path", "at", F.posexplode(F.array(*bodies)).alias("part", "words")))
