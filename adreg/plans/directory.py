@@ -226,11 +226,15 @@ def _stored(spark: SparkSession, df: DataFrame, path: str, sort_within: Sequence
     return read_back(spark, path, df.schema)
 
 
+def published_directory(spark: SparkSession, reg: Register, path: str, as_of=AS_OF, regions=None) -> DataFrame:
+    """Write the house directory of `reg` by region, sorted by postcode, street and number; return the table."""
+    return _stored(spark, _directory(reg, as_of, regions), path, ["zip_code", "addr_objectid", "housenum"])
+
+
 def house_directory_job(spark: SparkSession, root: str, as_of=AS_OF, regions=None, out: str | None = None) -> DataFrame:
     """Write the house directory, which the list jobs read, and return it."""
     out = out or work_dir(spark, "house_directory")
-    return _stored(spark, _directory(Register(spark, root), as_of, regions), f"{out}/house_directory",
-                   ["zip_code", "addr_objectid", "housenum"])
+    return published_directory(spark, Register(spark, root), f"{out}/house_directory", as_of, regions)
 
 
 def house_directory_all_job(spark: SparkSession, root: str, as_of=AS_OF, regions=None) -> DataFrame:

@@ -93,7 +93,8 @@ DICTIONARIES = {
     "paramtypes": PARAMTYPES,
     "roomtypes": ROOMTYPES,
 }
-TABLES = {**REGIONAL, **DICTIONARIES, "city_indexes": CITY_INDEXES, "delta_records": DELTA_RECORDS}
+TABLES = {**REGIONAL, **DICTIONARIES, "city_indexes": CITY_INDEXES, "delta_records": DELTA_RECORDS,
+          "delta_next": DELTA_RECORDS}
 
 # Published results.
 HOUSE_POSTCODES = struct("region bigint, objectid bigint, value string")

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Settings every adreg job expects; cluster-specific sizes are left to the caller.
@@ -46,3 +49,15 @@ def shared_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of job `name`."""
     return f"{shared_dir(spark)}/adreg-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def side_by_side(spark: SparkSession, run: Callable, items: Iterable) -> list:
+    """Call `run` for each of a few items at once, so that their Spark jobs share the cluster.
+
+    For independent steps of many small jobs each. An error is raised once all have ended.
+    """
+    items = list(items)
+    if not items:
+        return []
+    with ThreadPoolExecutor(len(items)) as pool:
+        return list(pool.map(inheritable_thread_target(spark)(run), items))

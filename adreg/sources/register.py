@@ -46,3 +46,16 @@ class Register:
         if name in schemas.TABLES:
             return self.table(name)
         raise AttributeError(name)
+
+
+class StoredRegister(Register):
+    """Regional tables from a store, region-partitioned and kept up to date; all others from `register`."""
+
+    def __init__(self, spark: SparkSession, store: str, register: Register):
+        super().__init__(spark, store)
+        self.register = register
+
+    def table(self, name: str) -> DataFrame:
+        if name not in schemas.REGIONAL:
+            return self.register.table(name)
+        return read_table(self.spark, self.root, name, f"{self.root}/{name}")

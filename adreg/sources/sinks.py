@@ -27,6 +27,13 @@ LOOKUP_KEYS = {
 }
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever storage `path` names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
                 mode: str = "overwrite", sort_within: Sequence[str] | None = None) -> None:
     """Write `df` as Parquet; with `partition_by`, one folder per value.
