@@ -10,12 +10,10 @@ list tables group by names, not ids, as printed directories do.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from adreg import schemas
 from adreg.functions.expressions import house_label, tidy_separators, valid_at
@@ -24,7 +22,7 @@ from adreg.operators.lists import ordered_list
 from adreg.operators.lookup import decode, scalar_lookup
 from adreg.operators.versions import active_only, latest_version
 from adreg.sources.register import Register
-from adreg.sources.sinks import read_back, replace_regions, write_table
+from adreg.sources.sinks import empty_regions, read_back, replace_regions, write_table
 from adreg.session import work_dir
 
 AS_OF = dt.date(2024, 10, 30)
@@ -352,20 +350,7 @@ def refresh_regions(spark: SparkSession, fresh: DataFrame, table_path: str, regi
     replace_regions(staged, table_path)
     present = {r.region for r in staged.select("region").distinct().collect()}
     stored = {r.region for r in spark.read.schema(fresh.schema).parquet(table_path).select("region").distinct().collect()}
-    empty = [r for r in regions if r in stored - present]
-    if empty:
-        suffix = uuid.uuid4().hex[:12]
-        table, no_rows = f"adreg_refresh_{suffix}", f"adreg_refresh_empty_{suffix}"
-        data_cols = [f for f in fresh.schema.fields if f.name != "region"]
-        spark.createDataFrame([], T.StructType(data_cols)).createOrReplaceTempView(no_rows)
-        cols = ", ".join(f"`{f.name}`" for f in data_cols)
-        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{table_path}'")
-        try:
-            for r in empty:
-                spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (region = {r}) SELECT {cols} FROM {no_rows}")
-        finally:
-            spark.sql(f"DROP TABLE IF EXISTS {table}")
-            spark.catalog.dropTempView(no_rows)
+    empty_regions(spark, table_path, sorted(set(regions) & stored - present), fresh.schema)
 
 
 def regional_refresh_job(spark: SparkSession, root: str, first_as_of=dt.date(2024, 10, 1), as_of=AS_OF,

@@ -8,6 +8,7 @@ region so Parquet min/max statistics let key lookups skip most row groups.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +72,25 @@ def replace_regions(df: DataFrame, path: str, sort_within: Sequence[str] | None
      .partitionBy("region").parquet(path))
 
 
+def empty_regions(spark: SparkSession, path: str, regions: Sequence[int], schema: T.StructType) -> None:
+    """Take all rows of `regions` out of a region-partitioned table; regions it lacks are skipped."""
+    held = [int(r) for r in regions if exists(spark, f"{path}/region={int(r)}")]
+    if not held:
+        return
+    suffix = uuid.uuid4().hex[:12]
+    table, no_rows = f"adreg_refresh_{suffix}", f"adreg_refresh_empty_{suffix}"
+    columns = [f for f in schema.fields if f.name != "region"]
+    spark.createDataFrame([], T.StructType(columns)).createOrReplaceTempView(no_rows)
+    names = ", ".join(f"`{f.name}`" for f in columns)
+    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+    try:
+        for region in held:
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (region = {region}) SELECT {names} FROM {no_rows}")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.dropTempView(no_rows)
+
+
 def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a written table with its declared schema and column order."""
     df = spark.read.schema(schema).parquet(path)
