@@ -110,19 +110,21 @@ def attributes(body: Column) -> Column:
                        lambda a: F.struct(a["n"].alias("n"), xml_unescape(unquoted(a["v"])).alias("v")))
 
 
-def _converts(value: Column, data_type: T.DataType) -> Column:
+def _converts(value: str, data_type: T.DataType) -> str:
+    """SQL condition that the text `value` converts to `data_type`."""
     if isinstance(data_type, T.LongType):
-        return value.rlike(INTEGER) & value.try_cast("bigint").isNotNull()
+        return f"({value} RLIKE '{INTEGER}' AND try_cast({value} AS BIGINT) IS NOT NULL)"
     if isinstance(data_type, T.DateType):
-        return value.rlike(DATE) & F.call_function("try_to_date", value, F.lit("yyyy-MM-dd")).isNotNull()
-    return F.lit(True)
+        return f"({value} RLIKE '{DATE}' AND try_to_date({value}, 'yyyy-MM-dd') IS NOT NULL)"
+    return "true"
 
 
-def _typed(value: Column, data_type: T.DataType) -> Column:
+def _typed(value: str, data_type: T.DataType) -> str:
+    """SQL expression of the text `value` as `data_type`, null where it doesn't convert."""
     if isinstance(data_type, T.LongType):
-        return F.when(value.rlike(INTEGER), value.try_cast("bigint"))
+        return f"CASE WHEN {value} RLIKE '{INTEGER}' THEN try_cast({value} AS BIGINT) END"
     if isinstance(data_type, T.DateType):
-        return F.when(value.rlike(DATE), F.call_function("try_to_date", value, F.lit("yyyy-MM-dd")))
+        return f"CASE WHEN {value} RLIKE '{DATE}' THEN try_to_date({value}, 'yyyy-MM-dd') END"
     return value
 
 
@@ -134,28 +136,23 @@ def conform(df: DataFrame, spec: EntitySpec, attrs: str = "_attrs", out: str = "
     `_reason` (name of the first failing attribute in written order, null when
     valid). Attributes the schema does not name are ignored.
     """
-    row, reason = typed_row(F.col(attrs), spec)
+    row, reason = typed_row(attrs, spec)
     return (df.withColumn(out, row).withColumn("_reason", reason)
             .withColumn("_ok", F.col("_reason").isNull()))
 
 
-def typed_row(a: Column, spec: EntitySpec) -> tuple[Column, Column]:
-    """The typed struct of attribute array `a` against `spec`, and the first failing attribute's name."""
-    kinds = {spec.attribute(f.name): f.dataType for f in spec.columns}
+def typed_row(attrs: str, spec: EntitySpec) -> tuple[Column, Column]:
+    """The typed struct of the attributes in column `attrs` against `spec`, and the first failing attribute's name.
 
-    def fails(x: Column) -> Column:
-        check = F.lit(False)
-        for name, data_type in kinds.items():
-            if not isinstance(data_type, T.StringType):
-                check = F.when(x["n"] == name, ~_converts(x["v"], data_type)).otherwise(check)
-        return check
-
-    def named(name: str):
-        return lambda x: x["n"] == name
-
-    typed = [_typed(F.get(F.filter(a, named(spec.attribute(f.name))), 0)["v"], f.dataType).cast(f.dataType)
-             .alias(f.name) for f in spec.columns]
-    return F.struct(*typed), F.get(F.filter(a, fails), 0)["n"]
+    Both are written as SQL: a plan with hundreds of small expressions is parsed in one call,
+    where building it column by column takes the driver many seconds.
+    """
+    fields = {spec.attribute(f.name): f for f in spec.columns}
+    typed = (f"'{f.name}', {_typed(f"get(filter({attrs}, x -> x.n = '{name}'), 0).v", f.dataType)}" for name, f in fields.items())
+    checks = " ".join(f"WHEN '{name}' THEN NOT {_converts('x.v', f.dataType)}" for name, f in fields.items()
+                      if not isinstance(f.dataType, T.StringType))
+    failing = f"get(filter({attrs}, x -> CASE x.n {checks} ELSE false END), 0).n" if checks else "CAST(NULL AS STRING)"
+    return F.expr(f"named_struct({', '.join(typed)})"), F.expr(failing)
 
 
 def record_element(line: Column, tags) -> Column:
