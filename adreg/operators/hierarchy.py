@@ -19,6 +19,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adreg.operators.lookup import sized_broadcast
+from adreg.operators.skew import hot_keys, spread_join
 from adreg.session import work_dir
 
 KEYS = ["region", "objectid"]
@@ -136,6 +138,16 @@ def propagate_min_up(seeds: DataFrame, edges: DataFrame, nodes: DataFrame, value
     return smallest(reached)
 
 
+def all_above(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """`(region, objectid)` of `starts` and of everything above them, once each; parent 0 is nothing."""
+    e = cut_lineage(edges.where(F.col("parentobjid") != 0).select(*KEYS, "parentobjid").distinct(), KEYS)
+    found = [write_round(starts.select(*KEYS).distinct(), "above")]
+    while not found[-1].isEmpty():
+        up = found[-1].join(e, KEYS).select("region", F.col("parentobjid").alias("objectid")).distinct()
+        found.append(write_round(up.join(reduce(DataFrame.unionByName, found), KEYS, "left_anti"), "above"))
+    return reduce(DataFrame.unionByName, found)
+
+
 def ancestor_pairs(edges: DataFrame) -> DataFrame:
     """Transitive closure of active edges: `(region, objectid, ancestor_objectid, depth)`.
 
@@ -143,9 +155,29 @@ def ancestor_pairs(edges: DataFrame) -> DataFrame:
     ancestor but ends that chain; parent 0 is never an ancestor. An object with two
     parents may meet one ancestor at two depths; the smallest is kept. On a cycle an
     object is its own ancestor. Without edges there are no rows.
+
+    Most objects are houses, which have nothing below them. The tree is walked for the
+    others alone; houses then take over the ancestors of their parents in one join, in
+    which parents of very many houses are split.
     """
-    e = edges.where(F.col("parentobjid") != 0)
-    e = cut_lineage(e, KEYS)
+    e = write_round(edges.where(F.col("parentobjid") != 0).select(*KEYS, "parentobjid").distinct(), "edges")
+    parents = write_round(e.select("region", F.col("parentobjid").alias("objectid")).distinct(), "parents")
+    upper = write_round(_closure(e.join(parents, KEYS, "left_semi")), "upper")
+
+    leaves = write_round(e.join(parents, KEYS, "left_anti"), "leaves")
+    itself = parents.select(*KEYS, F.col("objectid").alias("ancestor_objectid"), F.lit(0).cast("bigint").alias("depth"))
+    above = upper.where("objectid != ancestor_objectid").unionByName(itself).withColumnRenamed("objectid", "parentobjid")
+    pairs = spread_join(leaves, above, ["region", "parentobjid"], ["objectid"], hot_keys(leaves, ["region", "parentobjid"]))
+    pairs = pairs.select(*KEYS, "ancestor_objectid", (F.col("depth") + 1).alias("depth"))
+    # Only a leaf with several parents can meet an ancestor twice.
+    several = sized_broadcast(write_round(leaves.groupBy(*KEYS).count().where("count > 1").select(*KEYS), "several"))
+    merged = pairs.join(several, KEYS, "left_semi").groupBy(*KEYS, "ancestor_objectid").agg(F.min("depth").alias("depth"))
+    return upper.unionByName(pairs.join(several, KEYS, "left_anti")).unionByName(merged)
+
+
+def _closure(edges: DataFrame) -> DataFrame:
+    """`ancestor_pairs` of distinct edges, by walking up from every object, one level a round."""
+    e = cut_lineage(edges, KEYS)
     level = e.select("region", "objectid", F.col("parentobjid").alias("ancestor_objectid"))
     found = []
     for depth in count(1):

@@ -20,6 +20,7 @@ from adreg.functions.expressions import house_label, tidy_separators, valid_at
 from adreg.operators.hierarchy import active_edges, nearest_ancestor
 from adreg.operators.lists import ordered_list
 from adreg.operators.lookup import decode, scalar_lookup
+from adreg.operators.skew import hot_keys, spread_join
 from adreg.operators.versions import active_only, latest_version
 from adreg.sources.register import Register
 from adreg.sources.sinks import empty_regions, read_back, replace_regions, write_table
@@ -79,13 +80,13 @@ def house_directory(houses: DataFrame, house_params: DataFrame, mun: DataFrame,
         "region", F.col("objectid").alias("h_objectid"), "parentobjid", "zip_code",
         F.col("_housetype").alias("housetype"), "housenum", F.col("_addtype1").alias("addtype1"), "addnum1",
         F.col("_addtype2").alias("addtype2"), "addnum2")
-    # Distinct houses and distinct parents give distinct pairs, so nothing is grouped after
-    # the join. Parents are dealt anew for it alone: adaptive execution splits a parent
-    # with millions of houses only if neither side keeps an earlier partitioning.
+    # A parent with millions of houses is joined in several tasks. Every combination of rows is
+    # kept or, distinct houses and parents giving distinct pairs, nothing is grouped after the join.
     if not keep_duplicates:
         rows = rows.distinct()
-    return (rows.join(parent.hint("rebalance"), ["region", "parentobjid"])
-            .withColumnRenamed("parentobjid", "addr_objectid").select(*DIRECTORY_COLUMNS))
+    keys = ["region", "parentobjid"]
+    joined = spread_join(rows, parent, keys, ["h_objectid"], hot_keys(child, keys))
+    return joined.withColumnRenamed("parentobjid", "addr_objectid").select(*DIRECTORY_COLUMNS)
 
 
 def normalize_city_index(cities: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ Trees and names are always the current ones; the date applies to attributes only
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,8 @@ OKATO = 6
 OKTMO = 7
 KLADR = 10
 
+# Region subjects down to settlements; planning elements and streets only pass values on.
+PUBLISHED_LEVELS = (1, 2, 3, 4, 5, 6)
 ROLLUP_COLUMNS = ["region", "zip_code", "typename", "name", "level", "objectid"]
 RESULT_KEY = ["region", "objectid", "typename", "name", "level"]
 # One row per house, and one per object, is what readers of the published tables expect.
@@ -78,8 +81,12 @@ def _rollup(postcodes: DataFrame, adm: DataFrame, objects: DataFrame, min_level:
             levels: list[int]) -> DataFrame:
     edges = active_edges(adm)
     nodes = walkable_nodes(adm, objects, min_level=min_level)
-    reached = propagate_min_up(postcodes.select("region", "objectid", "value"), edges, nodes)
-    versions = (active_only(objects).where(F.col("level").isin(levels))
+    return named_postcodes(propagate_min_up(postcodes.select("region", "objectid", "value"), edges, nodes), objects, levels)
+
+
+def named_postcodes(reached: DataFrame, objects: DataFrame, levels: Sequence[int] = PUBLISHED_LEVELS) -> DataFrame:
+    """Roll-up rows of the objects of `levels` in `reached` (region, objectid, value), one for each active name."""
+    versions = (active_only(objects).where(F.col("level").isin(list(levels)))
                 .select("region", "objectid", "typename", "name", "level").distinct())
     return (versions.join(reached, ["region", "objectid"])
             .select("region", F.col("value").alias("zip_code"), "typename", "name", "level", "objectid"))
@@ -94,7 +101,7 @@ def settlement_postcodes(postcodes: DataFrame, adm: DataFrame, objects: DataFram
     `(region, objectid, typename, name, level)`, so an object with two differing active
     versions yields two rows (see `multiple_result_rows`).
     """
-    return _rollup(postcodes, adm, objects, None, [1, 2, 3, 4, 5, 6])
+    return _rollup(postcodes, adm, objects, None, PUBLISHED_LEVELS)
 
 
 def locality_postcodes(postcodes: DataFrame, adm: DataFrame, objects: DataFrame) -> DataFrame:

@@ -18,7 +18,9 @@ def _plan(df) -> str:
 
 
 def test_directory_plan(spark):
-    plan = _plan(directory.house_directory_job(spark, sf_dir("sf0.001")))
+    reg = Register(spark, sf_dir("sf0.001"))
+    plan = _plan(directory.house_directory(reg.houses, reg.houses_params, reg.mun_hierarchy, reg.addressobjects,
+                                           reg.housetypes, reg.addhousetypes))
     assert "BroadcastHashJoin" in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert "EqualTo(typeid,5)" in plan and "EqualTo(isactive,1)" in plan
