@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adreg.llm.tables import stored
-from adreg.llm.text import Block, blocks, mix
+from adreg.llm.text import BLOCK_BYTES, Block, blocks, mix
 
 CHUNK = 400_000  # windows that a task sorts at once, and about as many as a bucket gets
 _KEY_BITS = np.uint64(40)  # besides the bucket's
@@ -132,7 +132,7 @@ def _send(windows: Windows, buckets: int, chunk: int) -> pa.RecordBatch:
 Find = Callable[[Block, pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
 
-def exchange(texts: DataFrame, find: Find, settle: Callable[[Windows], Windows], windows: int) -> DataFrame:
+def exchange(texts: DataFrame, find: Find, settle: Callable[[Windows], Windows], windows: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Values that `settle` chooses among windows of equal hash, for each document.
 
     `find` gives for a block, and its rows of `texts`, the text number, key, second hash and
@@ -148,7 +148,7 @@ def exchange(texts: DataFrame, find: Find, settle: Callable[[Windows], Windows],
         for batch in batches:
             done = 0
             ids = [batch.column(c).to_numpy().view(np.uint64) ^ _ORDERED for c in ("_doc", "_copy")]
-            for block in blocks(batch.column("text")):
+            for block in blocks(batch.column("text"), block_bytes):
                 text, key, other, value = find(block, batch.slice(done, block.n))
                 waiting.append(Windows(key, other, ids[0][done + text], ids[1][done + text], value.astype(np.uint64)))
                 done += block.n

@@ -25,6 +25,7 @@ from adreg.llm.repeats import Windows, covered, exchange, high_bits, identified,
 from adreg.llm.tables import stored
 from adreg.llm.text import Block, blocks, mix, span_hashes
 
+_BLOCK = 300_000  # bytes of text looked at together
 _COUNT = 16  # bits of a payload for the number of windows; above them their start
 _BORDER = np.uint64(1 << 62)  # marks windows to be ordered one by one
 
@@ -44,8 +45,14 @@ def _spans(length: int, keep_first: bool):
     width = length // 2
     gram = length - width + 1
 
-    def find(block: Block, _: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    def find(block: Block, rows: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         n = len(block.data)
+        if n > 2 * _BLOCK and block.n == 1:  # a long text in slices that share all but one byte of a window
+            found = []
+            for at in range(0, n - length + 1, _BLOCK):
+                text, *keys, value = find(block.part(at, at + _BLOCK + length - 1), rows)
+                found.append((text, *keys, value + (at << _COUNT)))
+            return tuple(np.concatenate(x) for x in zip(*found, strict=True))
         none = np.zeros(0, dtype=np.uint64)
         if n < length:
             return none.astype(np.int64), none, none, none
@@ -84,7 +91,12 @@ def _positions(length: int, keep_first: bool):
         text, starts = np.repeat(text, counts), np.repeat(values >> _COUNT, counts)
         starts = starts + np.arange(len(starts)) - np.repeat(np.cumsum(counts) - counts, counts)
         at = block.offsets[text] + starts
-        hashes = span_hashes(block.byte_sums, at, at + length)
+        hashes = np.zeros(len(at), dtype=np.uint64)
+        for low in range(0, len(block.data) if len(at) else 0, 2 * _BLOCK):
+            own = (at >= low) & (at < low + 2 * _BLOCK)
+            if own.any():
+                sums = block.part(low, low + 2 * _BLOCK + length).byte_sums
+                hashes[own] = span_hashes(sums, at[own] - low, at[own] - low + length)
         return text, hashes, high_bits(hashes), span(starts, length)
 
     def settle(windows: Windows) -> Windows:
@@ -95,29 +107,30 @@ def _positions(length: int, keep_first: bool):
 
 
 def _kept(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    names = ["n_bytes", "n_removed", "n_spans", "kept"]
     for texts, spans in batches:
-        rows, done = [], 0
+        parts, done = [pa.array([], pa.struct([*((n, pa.int64()) for n in names[:3]), ("kept", pa.binary())]))], 0
         for block in blocks(texts):
             own = spans.slice(done, block.n)
             keep = ~covered(own, block.offsets)
             done += block.n
-            data, bounds = block.data[keep], np.append(0, np.cumsum(keep))[block.offsets]
-            runs = np.bincount(lists(own)[0], minlength=block.n)
-            sizes = np.diff(block.offsets)
-            rows += [{"n_bytes": int(n), "n_removed": int(n - (b - a)), "n_spans": int(r), "kept": data[a:b].tobytes()} for n, a, b, r in zip(sizes, bounds[:-1], bounds[1:], runs, strict=True)]
-        yield pa.array(rows, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
+            bounds = np.append(0, np.cumsum(keep))[block.offsets]
+            data = pa.Array.from_buffers(pa.binary(), block.n, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(block.data[keep])])
+            sizes, runs = np.diff(block.offsets), np.bincount(lists(own)[0], minlength=block.n)
+            parts.append(pa.StructArray.from_arrays([pa.array(sizes), pa.array(sizes - np.diff(bounds)), pa.array(runs), data], names=names))
+        yield pa.concat_arrays(parts)
 
 
 def _cut(documents: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """doc_id, the other columns as `_rest`, and `_kept` with the measures and bytes that stay."""
     texts = identified(documents)
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    spans = stored(exchange(texts, *_spans(length, keep_first), windows=4 * size // length), "anchor-spans")
+    spans = stored(exchange(texts, *_spans(length, keep_first), windows=4 * size // length, block_bytes=_BLOCK), "anchor-spans")
     border = F.lit(int(_BORDER))
     single = spans.select("_doc", "_copy", F.filter("found", lambda x: x >= border).alias("found")).where(F.size("found") > 0)
     single = stored(single, "border-spans")
     whole = F.transform(F.filter("found", lambda x: x < border), lambda x: F.shiftleft(F.shiftright(x, _COUNT), 31) + x.bitwiseAND((1 << _COUNT) - 1) + length - 1)
-    positions = exchange(with_found(texts, single, "inner"), *_positions(length, keep_first), windows=size // 10)
+    positions = exchange(with_found(texts, single, "inner"), *_positions(length, keep_first), windows=size // 10, block_bytes=_BLOCK)
     found = spans.select("_doc", "_copy", whole.alias("found")).union(positions).groupBy("_doc", "_copy").agg(F.flatten(F.collect_list("found")).alias("found"))
     removed = stored(found.select("_doc", "_copy", merged("found").alias("found")), "removed-spans")
     kept = F.arrow_udf(_kept, "n_bytes long, n_removed long, n_spans long, kept binary")("text", "found")

@@ -133,6 +133,13 @@ class Block:
         sums = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
         return np.diff(sums[self.offsets])
 
+    def part(self, start: int, end: int) -> Block:
+        """The bytes from `start` to `end`, at most, as one text."""
+        other = object.__new__(Block)
+        other.n, other.data = 1, self.data[start:end]
+        other.offsets = np.array([0, len(other.data)])
+        return other
+
     def lowered(self) -> Block:
         """The same texts with A-Z as a-z."""
         other = object.__new__(Block)
