@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adreg.llm.components import components
@@ -29,8 +29,10 @@ from adreg.llm.text import Block, blocks, mix, prefix_sums, span_hashes, text_or
 
 ROWS = 4
 BANDS = 32  # 64 hash functions; two documents of similarity 0.8 share no band with probability 5e-8
+_BLOCK = 400_000
 _PAIR_BLOCK = 500_000
 _SMALL_GROUP = 16
+_FREQUENT = 200_000
 
 
 def shingles(block: Block, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +75,7 @@ def signatures(documents: DataFrame, width: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for block in blocks(batch.column("text")):
+            for block in blocks(batch.column("text"), _BLOCK):
                 text, hashes = shingles(block.lowered(), width)
                 sizes = np.bincount(text, minlength=block.n)
                 bounds = np.cumsum(sizes) - sizes
@@ -141,30 +143,53 @@ def _differences(width: int, similarity: float):
     differences have at least o = (|Cx| + |Cy| - t(|x| + |y|)) / 2 shingles in common. In one
     order of all shingles, two of these (or one, if o is 1) are among all but the last
     o - 2 of either difference. Sets similar to C are already linked with each other, so y
-    is taken as one that is not: `few` holds enough shingles of any x to meet it in
-    `shared` places, `many` enough of y to be met, and none for other sets. Shingles that C lacks
-    come first, as few sets share them.
+    is taken as one that is not: `few` is how many shingles of any x meet it in `shared`
+    places, `many` how many of y are needed to be met, none for other sets. `own` holds the difference.
     """
     t = (1 - similarity) / (1 + similarity)
 
     def judge(n: int, pair: np.ndarray, hashes: np.ndarray, side: np.ndarray, both: np.ndarray) -> pa.Array:
         common, own = (np.bincount(pair[side == s], minlength=n) for s in (0, 1))
         linked = _reach(n, pair, both, similarity)
-        pair, hashes, side = pair[~both], hashes[~both], side[~both]
-        order = np.lexsort((hashes, -side, pair))
-        pair, hashes = pair[order], hashes[order]
+        pair, hashes = pair[~both], hashes[~both]
         sizes = np.bincount(pair, minlength=n)
-        rank = np.arange(len(pair)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         least = np.maximum(1, np.ceil(sizes - own * (1 - similarity) / similarity - 1e-6))
         unlike = np.maximum(least, np.ceil((sizes + t * (common - own)) / 2 - 1e-6))
-        columns = []
-        for needed in (unlike, np.where(linked, sizes + 2, least)):
-            chosen = rank < (sizes - needed + np.minimum(needed, 2))[pair]
-            bounds = np.append(0, np.cumsum(np.bincount(pair[chosen], minlength=n)))
-            columns.append(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes[chosen].view(np.int64))))
-        return pa.StructArray.from_arrays([*columns, pa.array(np.minimum(unlike, 2).astype(np.int32))], names=["few", "many", "shared"])
+        few, many = (np.maximum(0, sizes - needed + np.minimum(needed, 2)).astype(np.int32) for needed in (unlike, np.where(linked, sizes + 2, least)))
+        lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(hashes.view(np.int64)))
+        return pa.StructArray.from_arrays([lists, pa.array(few), pa.array(many), pa.array(np.minimum(unlike, 2).astype(np.int32))], names=["own", "few", "many", "shared"])
 
-    return _in_pairs(judge, "few array<long>, many array<long>, shared int")(width)
+    return _in_pairs(judge, "own array<long>, few int, many int, shared int")(width)
+
+
+def _rarest(differences: DataFrame) -> Column:
+    """For the stored column `_own` of `differences`, its `few` and `many` rarest shingles.
+
+    In a large group some shingles are in most differences, and pairs that meet there say little.
+    The counts of the _FREQUENT most frequent ones put these last; any order gives the same links.
+    """
+    counts = differences.select(F.explode("_own.own").alias("shingle")).groupBy("shingle").count().where("count > 2")
+    counts = counts.orderBy(F.desc("count"), "shingle").limit(_FREQUENT).toArrow().sort_by("shingle")
+    known = differences.sparkSession.sparkContext.broadcast([counts.column(c).to_numpy() for c in ("shingle", "count")])
+
+    def choose(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        keys, count = known.value
+        for lists, *numbers in batches:
+            row, shingle = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+            at = np.minimum(np.searchsorted(keys, shingle), max(len(keys) - 1, 0))
+            often = np.where(keys[at] == shingle, count[at], 0) if len(keys) else np.zeros(len(row), dtype=np.int64)
+            order = np.lexsort((shingle, often, row))
+            row, shingle = row[order], shingle[order]
+            sizes = np.bincount(row, minlength=len(lists))
+            rank = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            columns = []
+            for n in numbers:
+                chosen = rank < n.to_numpy()[row]
+                bounds = np.append(0, np.cumsum(np.bincount(row[chosen], minlength=len(lists))))
+                columns.append(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(shingle[chosen])))
+            yield pa.StructArray.from_arrays(columns, names=["few", "many"])
+
+    return F.arrow_udf(choose, "few array<long>, many array<long>")("_own.own", "_own.few", "_own.many")
 
 
 def _texts_of(documents: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -194,7 +219,8 @@ def _still_possible(documents: DataFrame, apart: DataFrame, leaders: DataFrame,
     large = stored(large.select(F.col("leader").alias("a"), F.col("id").alias("b"), "component", "size").distinct(), "large-groups")
     unlike = _texts_of(documents, large).select(F.col("a").alias("leader"), F.col("b").alias("id"), "component", "size", _differences(width, similarity)("_left", "_right").alias("_own"))
     unlike = stored(unlike, "differences")
-    few, many = (unlike.select("leader", "id", "component", "size", "_own.shared", F.explode(f"_own.{c}").alias("shingle")) for c in ("few", "many"))
+    unlike = stored(unlike.withColumn("_rare", _rarest(unlike)).select("leader", "id", "component", "size", "_own.shared", "_rare"), "rarest-differences")
+    few, many = (unlike.select("leader", "id", "component", "size", "shared", F.explode(f"_rare.{c}").alias("shingle")) for c in ("few", "many"))
     alike = met(few, many, "leader", "shingle").groupBy("leader", "a", "b", "shared").count().where("count >= shared")
     return _ordered(met(small, small, "band").select("a", "b").union(alike.select("a", "b")))
 
