@@ -23,12 +23,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adreg.llm.tables import sampled
 from adreg.llm.text import Block, blocks, mix, prefix_sums, span_hashes
 
 MAX_WORD = 24
 MAX_PIECE = 8
 UNKNOWN = "und"
-_BLOCK = 1_000_000
+_BLOCK = 400_000
 _WORD_START = 0x2581  # the vocabulary's mark for a piece at the start of a word
 
 
@@ -170,16 +171,13 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_pydict({"lang": pa.array([lang.as_py()] * len(words), pa.string()), "word": pa.array(words, pa.string()), "n": counts})
 
 
-def train(labelled: DataFrame, vocabulary: list[str] | None = None, texts: int = 3000, rounds: int = 4) -> LanguageModel:
+def train(labelled: DataFrame, vocabulary: list[str] | None = None, texts: int = 1000, rounds: int = 4) -> LanguageModel:
     """Learn piece probabilities from the `text` and `lang` columns of a sample of labelled rows.
 
-    `texts` bounds the expected number of sampled rows, and so what reaches the driver
-    (their distinct words). Rows without a language or text are left out.
+    `texts` bounds the expected number of sampled rows for each language, and so what reaches
+    the driver (their distinct words). Rows without a language or text are left out.
     """
-    rows = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    share = min(1.0, texts / max(1, labelled.where("lang IS NOT NULL").count()))
-    if share < 1:
-        rows = rows.where(F.abs(F.xxhash64("text")) % 1_000_000 < int(share * 1_000_000))
+    rows = sampled(labelled.select("text", "lang").where("lang IS NOT NULL"), texts, "lang")
     counted = rows.mapInArrow(_word_counts, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")).toPandas()
     vocabulary = vocabulary or piece_vocabulary()
     data = np.frombuffer("".join(vocabulary).encode("utf-32-le"), dtype=np.uint32)

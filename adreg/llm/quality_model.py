@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adreg.llm.tables import sampled
 from adreg.llm.text import Block, blocks, mix
 
 BUCKETS = 1 << 18
@@ -81,10 +82,7 @@ def train(rated: DataFrame, texts: int = 8000, steps: int = 1000, min_texts: int
     Rows without a text or grade are left out.
     """
     rated = rated.select("text", F.col("grade").cast("int").alias("grade")).where("text IS NOT NULL AND grade IS NOT NULL")
-    share = min(1.0, texts / max(1, rated.count()))
-    if share < 1:
-        rated = rated.where(F.abs(F.xxhash64("text")) % 1_000_000 < int(share * 1_000_000))
-    sample = rated.mapInArrow(_feature_lists, "grade int, ids array<int>").toArrow().combine_chunks()
+    sample = sampled(rated, texts).mapInArrow(_feature_lists, "grade int, ids array<int>").toArrow().combine_chunks()
     grade = sample.column("grade").to_numpy().astype(np.int64)
     lists = sample.column("ids").combine_chunks()
     sizes = np.diff(lists.offsets.to_numpy()) if len(lists) else np.zeros(0, dtype=int)

@@ -17,7 +17,8 @@ import sentencepiece
 import xxhash
 from tokenizers import Tokenizer
 
-from adreg.llm import alignment, hard_negatives, simhash
+from adreg.llm import alignment, hard_negatives, simhash, suffix_dedup
+from adreg.llm.tables import sampled
 
 TEXTS = "doc_id long, text string, fingerprint string"  # `fingerprint` clashes with a result
 
@@ -142,3 +143,23 @@ def test_hard_negatives(spark, monkeypatch):
         anchors = frame.where("vec_id % 20 = 0")
         assert Counter(map(tuple, hard_negatives.hard_negatives(frame, anchors.union(anchors)).collect())) == expected
     assert hard_negatives.hard_negatives(frame.limit(0), frame.limit(0)).count() == 0
+
+
+def test_sample_has_its_size_however_many_rows_there_are(spark):
+    rows = [(f"text {i} of a kind", "ab"[i % 50 == 0]) for i in range(20_000)] + [("copied", "a")] * 5000 + [(None, "a")]
+    frame = spark.createDataFrame(rows, "text string, lang string").repartition(4)
+    got = Counter(r.lang for r in sampled(frame, 300, "lang").collect())
+    assert 200 < got["a"] < 420 and 220 < got["b"] < 380
+    assert 200 < sampled(frame, 300).count() < 420
+    assert sampled(frame.limit(0), 300, "lang").count() == sampled(frame.limit(0), 300).count() == 0
+
+
+def test_long_text_is_looked_at_in_slices(spark, monkeypatch):
+    rng = random.Random(2)
+    passage = "".join(rng.choice("abcdefgh \n") for _ in range(5000))
+    long = "".join(rng.choice("abcdefgh \n") for _ in range(9000)) + passage + "".join(rng.choice("ijkl") for _ in range(4000)) + passage[100:4000]
+    frame = spark.createDataFrame([(1, long), (2, passage[:450] + "x"), (3, None)], "doc_id long, text string")
+    whole = Counter((*r[:4], bytes(r[4])) for r in suffix_dedup.remove_copies(frame, 100).collect())
+    monkeypatch.setattr(suffix_dedup, "_BLOCK", 1000)
+    assert Counter((*r[:4], bytes(r[4])) for r in suffix_dedup.remove_copies(frame, 100).collect()) == whole
+    assert {r[2] for r in whole} == {3900, 450, 0}
