@@ -167,9 +167,11 @@ def _rarest(differences: DataFrame) -> Column:
 
     In a large group some shingles are in most differences, and pairs that meet there say little.
     The counts of the _FREQUENT most frequent ones put these last; any order gives the same links.
+    Shingles known to be in one difference only take their places but are left out, as nothing meets there.
     """
-    counts = differences.select(F.explode("_own.own").alias("shingle")).groupBy("shingle").count().where("count > 2")
+    counts = differences.select(F.explode("_own.own").alias("shingle")).groupBy("shingle").count().where("count > 1")
     counts = counts.orderBy(F.desc("count"), "shingle").limit(_FREQUENT).toArrow().sort_by("shingle")
+    complete = len(counts) < _FREQUENT
     known = differences.sparkSession.sparkContext.broadcast([counts.column(c).to_numpy() for c in ("shingle", "count")])
 
     def choose(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
@@ -179,12 +181,12 @@ def _rarest(differences: DataFrame) -> Column:
             at = np.minimum(np.searchsorted(keys, shingle), max(len(keys) - 1, 0))
             often = np.where(keys[at] == shingle, count[at], 0) if len(keys) else np.zeros(len(row), dtype=np.int64)
             order = np.lexsort((shingle, often, row))
-            row, shingle = row[order], shingle[order]
+            row, shingle, often = row[order], shingle[order], often[order]
             sizes = np.bincount(row, minlength=len(lists))
             rank = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             columns = []
             for n in numbers:
-                chosen = rank < n.to_numpy()[row]
+                chosen = (rank < n.to_numpy()[row]) & ((often > 0) | (not complete))
                 bounds = np.append(0, np.cumsum(np.bincount(row[chosen], minlength=len(lists))))
                 columns.append(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(shingle[chosen])))
             yield pa.StructArray.from_arrays(columns, names=["few", "many"])
