@@ -105,3 +105,9 @@ def xml_escape(col: Column) -> Column:
 def address_part(typename: Column, name: Column) -> Column:
     """One object of an address line: type, one space, name; a null part is empty."""
     return F.concat(F.coalesce(typename, F.lit("")), F.lit(" "), F.coalesce(name, F.lit("")))
+
+
+def comparable_text(col: Column) -> Column:
+    """Text for comparing names and addresses: lower case, "ё" as "е", single spaces, none at either end."""
+    text = F.replace(F.lower(col), F.lit("ё"), F.lit("е"))
+    return F.trim(F.regexp_replace(text, " +", " "))

@@ -175,6 +175,44 @@ def ancestor_pairs(edges: DataFrame) -> DataFrame:
     return upper.unionByName(pairs.join(several, KEYS, "left_anti")).unionByName(merged)
 
 
+def reach_through(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """What a walk reaches through each parent: `(region, parentobjid, ancestor_objectid, depth)`.
+
+    The parent itself has depth 1. The walk enters `nodes` only. The table grows with the
+    address objects, not with the houses below them.
+    """
+    upper = edges.join(nodes.withColumnRenamed("objectid", "parentobjid"), ["region", "parentobjid"], "left_semi")
+    above = ancestor_pairs(upper.join(nodes, KEYS, "left_semi")).where("objectid != ancestor_objectid")
+    itself = nodes.select(*KEYS, F.col("objectid").alias("ancestor_objectid"), F.lit(0).cast("bigint").alias("depth"))
+    return (above.unionByName(itself).withColumnRenamed("objectid", "parentobjid")
+            .withColumn("depth", F.col("depth") + 1))
+
+
+def parent_sets(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """`(region, objectid, parents)`: the parents in `nodes` of each object that has one, in order.
+
+    Houses with the same parents reach the same objects, so they can be counted together
+    before the tree comes in.
+    """
+    enterable = nodes.withColumnRenamed("objectid", "parentobjid")
+    return (edges.join(enterable, ["region", "parentobjid"], "left_semi")
+            .groupBy(*KEYS).agg(F.array_sort(F.collect_set("parentobjid")).alias("parents")))
+
+
+def totals_above(leaves: DataFrame, reach: DataFrame, by: list[str], totals: list[str]) -> DataFrame:
+    """Sums of the columns `totals` of all leaves below each object, for each value of `by`.
+
+    `leaves` hold `(region, objectid, parents)` and those columns, one row a leaf; `reach` comes
+    from `reach_through`. A leaf counts once for an object, however many chains lead there.
+    `leaf` is the smallest objectid among those counted.
+    """
+    groups = leaves.groupBy("region", "parents", *by).agg(*[F.sum(t).alias(t) for t in totals], F.min("objectid").alias("leaf"))
+    reached = (groups.withColumn("parentobjid", F.explode("parents")).join(reach.drop("depth"), ["region", "parentobjid"])
+               .drop("parentobjid").distinct())
+    return (reached.groupBy("region", F.col("ancestor_objectid").alias("objectid"), *by)
+            .agg(*[F.sum(t).alias(t) for t in totals], F.min("leaf").alias("leaf")))
+
+
 def _closure(edges: DataFrame) -> DataFrame:
     """`ancestor_pairs` of distinct edges, by walking up from every object, one level a round."""
     e = cut_lineage(edges, KEYS)
