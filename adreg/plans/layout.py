@@ -3,7 +3,7 @@
 Regional tables are partitioned by region and, inside a region, sorted by their
 lookup keys (the keys the directory and roll-up jobs filter and join on), so a
 lookup of one object reads one region folder and, thanks to Parquet min/max
-statistics, few row groups in it.
+statistics, few row groups in it. Keys a table is not sorted by have Bloom filters.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from adreg import schemas
 from adreg.sources.register import Register
-from adreg.sources.sinks import LOOKUP_KEYS, read_back, write_clustered
+from adreg.sources.sinks import LOOKUP_KEYS, SECOND_KEYS, read_back, write_clustered
 from adreg.session import work_dir
 
 REGIONAL_TABLES = ["addressobjects", "adm_hierarchy", "mun_hierarchy", "houses", "houses_params", "addr_obj_params"]
@@ -58,7 +58,7 @@ def register_layout(spark: SparkSession, reg: Register, store: str,
     paths = {}
     for t in tables:
         paths[t] = f"{store}/{t}"
-        write_clustered(reg.table(t), paths[t], LOOKUP_KEYS[t])
+        write_clustered(reg.table(t), paths[t], LOOKUP_KEYS[t], SECOND_KEYS.get(t, ()))
     return paths
 
 

@@ -26,6 +26,18 @@ LOOKUP_KEYS = {
     "house_directory": ["zip_code", "addr_objectid", "housenum"],
     "street_postcodes": ["zip_code"],
 }
+# Keys that tables are also looked up by, though not sorted by them.
+SECOND_KEYS = {"houses": ["objectid"], "houses_params": ["objectid"], "addr_obj_params": ["objectid"]}
+
+
+def second_key_options(columns: Sequence[str]) -> dict[str, str]:
+    """Parquet options that keep a Bloom filter of each column, so that lookups skip row groups without the value.
+
+    Filters are as small as their values allow, and left out where a dictionary of the values serves as well.
+    """
+    if not columns:
+        return {}
+    return {f"parquet.bloom.filter.enabled#{c}": "true" for c in columns} | {"parquet.bloom.filter.adaptive.enabled": "true"}
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -36,7 +48,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
-                mode: str = "overwrite", sort_within: Sequence[str] | None = None) -> None:
+                mode: str = "overwrite", sort_within: Sequence[str] | None = None, second_keys: Sequence[str] = ()) -> None:
     """Write `df` as Parquet; with `partition_by`, one folder per value.
 
     "overwrite" replaces the whole table, whatever the session's partition overwrite mode.
@@ -50,25 +62,25 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
         out = out.sortWithinPartitions(*cluster)
     elif sort_within:
         out = out.sortWithinPartitions(*sort_within)
-    writer = out.write.mode(mode).option("partitionOverwriteMode", "static")
+    writer = out.write.mode(mode).option("partitionOverwriteMode", "static").options(**second_key_options(second_keys))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def write_clustered(df: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Partition by region and sort inside each region by `keys`, for key lookups.
+def write_clustered(df: DataFrame, path: str, keys: Sequence[str], second_keys: Sequence[str] = ()) -> None:
+    """Partition by region and sort inside each region by `keys`, for lookups by these and by `second_keys`.
 
     `repartitionByRange` on `(region, *keys)` samples the key distribution, so a
     region holding a large share of rows is spread over several sorted files.
     """
-    write_table(df, path, partition_by=["region"], sort_within=keys)
+    write_table(df, path, partition_by=["region"], sort_within=keys, second_keys=second_keys)
 
 
-def replace_regions(df: DataFrame, path: str, sort_within: Sequence[str] | None = None) -> None:
+def replace_regions(df: DataFrame, path: str, sort_within: Sequence[str] | None = None, second_keys: Sequence[str] = ()) -> None:
     """Overwrite only the region folders present in `df`; other regions stay untouched."""
     out = df.sortWithinPartitions("region", *(sort_within or []))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**second_key_options(second_keys))
      .partitionBy("region").parquet(path))
 
 
