@@ -47,6 +47,15 @@ def test_matches_equal_brute_force(spark):
     assert len(found) == len(expected)
 
 
+def test_stored_tables_are_never_broadcast(spark, tmp_path, capsys):
+    # The street and its house are made up for the test.
+    _directory(spark, [(1, "1", "мира", "2")]).write.parquet(f"{tmp_path}/directory")
+    spark.createDataFrame([("1", "мра", "2")], "zip_code string, street string, number string").write.parquet(f"{tmp_path}/lines")
+    matching.match_written_addresses(spark.read.parquet(f"{tmp_path}/lines"), spark.read.parquet(f"{tmp_path}/directory")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_no_lines_and_no_houses(spark):
     lines = spark.createDataFrame([("1", "мира", "2")], "zip_code string, street string, number string")
     assert [tuple(r) for r in matching.match_written_addresses(lines, _directory(spark, [])).collect()] == [("1", "мира", "2", None, [])]
