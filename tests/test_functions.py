@@ -12,6 +12,7 @@ from adreg.functions.expressions import (canonical_guid, house_label, squeeze_sp
                                          xml_escape, xml_unescape)
 from adreg.operators.lists import ordered_list
 from adreg.operators.lookup import update_from
+from adreg.sources.records import ENTITIES, attributes, typed_row
 
 
 def _one(spark, expr, schema="s string", value=None):
@@ -76,3 +77,21 @@ def test_spread_list_equals_single_step(spark, rows):
     spread = {r.g: r.out for r in ordered_list(df, ["g"], "v", order, ",", "out",
                                                spread=F.substring("v", 1, 1)).collect()}
     assert plain == spread
+
+
+def test_records_are_typed_without_a_walk_over_their_attributes_for_each_column(spark):
+    # All records are made up for the test: attributes repeated, unknown, in both kinds of quotes, escaped and not convertible.
+    records = {
+        ''' ID="1" VALUE='say "a"' STARTDATE="2020-02-29"''': (1, 'say "a"', dt.date(2020, 2, 29), None),
+        ''' ID = "2" VALUE="a &amp; 'b'" OTHER="x" ENDDATE=""''': (2, "a & 'b'", None, "ENDDATE"),
+        ''' ID="3" ID="x" VALUE=""''': (3, "", None, "ID"),
+        ''' ID="4" ID="5" OTHER="x"''': (4, None, None, None),
+        ''' STARTDATE="2023-02-29" ID="+6"''': (None, None, None, "STARTDATE"),
+        ''' ID="99999999999999999999"''': (None, None, None, "ID"),
+        "": (None, None, None, None),
+    }
+    row, reason = typed_row("attrs", ENTITIES["houses_params"])
+    assert "filter" not in str(row)
+    typed = spark.createDataFrame([(r,) for r in records], "body string").select("body", attributes(F.col("body")).alias("attrs"))
+    found = typed.select("body", row.alias("r"), reason.alias("reason")).collect()
+    assert {f.body: (f.r.id, f.r.value, f.r.startdate, f.reason) for f in found} == records
