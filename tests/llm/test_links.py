@@ -12,13 +12,15 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
 from tokenizers import Tokenizer
 
-from adreg.llm import alignment, hard_negatives, simhash, suffix_dedup
+from adreg.llm import alignment, hard_negatives, repeats, simhash, suffix_dedup
 from adreg.llm.tables import sampled
+from adreg.llm.text import Block
 
 TEXTS = "doc_id long, text string, fingerprint string"  # `fingerprint` clashes with a result
 
@@ -163,3 +165,16 @@ def test_long_text_is_looked_at_in_slices(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "_BLOCK", 1000)
     assert Counter((*r[:4], bytes(r[4])) for r in suffix_dedup.remove_copies(frame, 100).collect()) == whole
     assert {r[2] for r in whole} == {3900, 450, 0}
+
+
+def test_windows_are_dealt_evenly_to_buckets():
+    rng = random.Random(3)
+    long = pa.array(["".join(rng.choice("abcdefgh \n") for _ in range(200_000))])
+    find, _ = suffix_dedup._spans(400, True)
+    text, key, other, value = find(Block(long), pa.RecordBatch.from_arrays([long], ["text"]))
+    assert np.bincount((key >> np.uint64(60)).astype(int), minlength=16).max() < 0.12 * len(key)
+
+    same = np.full(5, 7, dtype=np.uint64)
+    settled = [repeats._send(repeats.Windows(same, same, np.full(5, task, dtype=np.uint64), same, np.arange(5, dtype=np.uint64)), 64) for task in range(40)]
+    buckets = Counter(row["bucket"] for sent in settled for row in sent.to_pylist() if row["settled"])
+    assert sum(buckets.values()) == 40 and max(buckets.values()) < 8
