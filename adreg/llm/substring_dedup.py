@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adreg.llm.repeats import Windows, covered, exchange, high_bits, identified, lists, merged, span, with_found
+from adreg.llm.repeats import Windows, covered, exchange, high_bits, identified, lists, span, with_found
 from adreg.llm.tables import stored
 from adreg.llm.text import Block, blocks
 
@@ -111,8 +111,8 @@ def _with_spans(documents: DataFrame, words: int, block_words: int) -> DataFrame
     texts = identified(documents)
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     hits = stored(exchange(texts, *_anchors(block_words), windows=size // 5), "anchor-hits")
-    repeats = exchange(with_found(texts, hits, "inner"), *_repeats(words, block_words), windows=size // 10)
-    return with_found(texts, stored(repeats.select("_doc", "_copy", merged("found").alias("found")), "repeat-spans"))
+    repeats = exchange(with_found(texts, hits, "inner"), *_repeats(words, block_words), windows=size // 10, merge=True)  # merged there, as a step of its own needs a second Python worker for each task
+    return with_found(texts, stored(repeats, "repeat-spans"))
 
 
 def remove_repeats(documents: DataFrame, words: int = 20, block_words: int | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ import sentencepiece
 import xxhash
 from tokenizers import Tokenizer
 
-from adreg.llm import alignment, hard_negatives, repeats, simhash, suffix_dedup
+from adreg.llm import alignment, hard_negatives, repeats, simhash, substring_dedup, suffix_dedup
 from adreg.llm.tables import sampled
 from adreg.llm.text import Block
 
@@ -178,3 +178,13 @@ def test_windows_are_dealt_evenly_to_buckets():
     settled = [repeats._send(repeats.Windows(same, same, np.full(5, task, dtype=np.uint64), same, np.arange(5, dtype=np.uint64)), 64) for task in range(40)]
     buckets = Counter(row["bucket"] for sent in settled for row in sent.to_pylist() if row["settled"])
     assert sum(buckets.values()) == 40 and max(buckets.values()) < 8
+
+
+def test_spans_of_repeats_take_one_python_step(spark, monkeypatch):
+    plans = []
+    stored = substring_dedup.stored
+    monkeypatch.setattr(substring_dedup, "stored", lambda frame, name: plans.append(frame._jdf.queryExecution().optimizedPlan().toString()) or stored(frame, name))
+    text = " ".join(f"word{i}" for i in range(30))
+    got = substring_dedup.remove_repeats(spark.createDataFrame([(1, text), (2, f"{text} {text}")], "doc_id long, text string"))
+    assert sorted(r[:3] for r in got.collect()) == [(1, 30, 0), (2, 60, 60)]
+    assert len(plans) == 2 and not any("ArrowEvalPython" in p for p in plans)
